@@ -65,11 +65,8 @@ def ratings_in_band(ratings: DataFrame, readers: DataFrame, band: int | None) ->
 def rating_distribution(ratings: DataFrame) -> DataFrame:
     """Row count and share per rating value (null is a value of its own)."""
     counts = ratings.groupBy("book_rating").agg(F.count(F.lit(1)).alias("n_ratings"))
-    total = ratings.agg(F.count(F.lit(1)).alias("_total"))
-    # One-row total: broadcasting it is constant-size.
-    return counts.crossJoin(F.broadcast(total)).select(
-        "book_rating", "n_ratings", (F.col("n_ratings") / F.col("_total")).alias("share")
-    )
+    total = ratings.agg(F.count(F.lit(1))).scalar()
+    return counts.select("book_rating", "n_ratings", (F.col("n_ratings") / total).alias("share"))
 
 
 def book_rating_counts(ratings: DataFrame, min_rating: int = 4) -> DataFrame:

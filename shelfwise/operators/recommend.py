@@ -37,8 +37,12 @@ def dedupe_books(books: DataFrame, fields: tuple[str, ...] = BOOK_FIELDS) -> Dat
 
 
 def lookup_books(catalogue: DataFrame, ids: DataFrame, id_col: str = "isbn") -> DataFrame:
-    """Catalogue rows for the ids in ``ids`` (exact match; repeated ids give one row)."""
-    wanted = ids.select(F.col(id_col).alias("isbn"))
+    """Catalogue rows for the ids in ``ids`` (exact match; repeated ids give one row).
+
+    The ids are deduplicated first (partial-aggregated), so an id repeated
+    across a large share of the input cannot swell one join partition.
+    """
+    wanted = ids.select(F.col(id_col).alias("isbn")).distinct()
     return catalogue.join(wanted, "isbn", "left_semi").select(
         "isbn", "book_title", "book_author", "year_of_publication", "publisher"
     )
@@ -54,17 +58,6 @@ def qualifying(sims: DataFrame, min_similarity: float = 0.98, min_pairs: int = 1
     return sims.where((F.col("similarity") >= F.lit(min_similarity)) & (F.col("n_pairs") >= F.lit(min_pairs)))
 
 
-def pairs_with_seed(
-    sims: DataFrame, seeds: DataFrame, min_similarity: float = 0.98, min_pairs: int = 10
-) -> DataFrame:
-    """Similarity rows that contain a seed on either side and pass both thresholds."""
-    ids = seeds.select(F.col("seed_isbn").alias("_s")).distinct()
-    q = qualifying(sims, min_similarity, min_pairs)
-    on_a = q.join(ids, q["item_a"] == ids["_s"], "left_semi")
-    on_b = q.join(ids, q["item_b"] == ids["_s"], "left_semi")
-    return on_a.unionByName(on_b).distinct()
-
-
 def neighbours(
     sims: DataFrame, seeds: DataFrame, min_similarity: float = 0.98, min_pairs: int = 10
 ) -> DataFrame:

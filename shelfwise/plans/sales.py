@@ -257,8 +257,8 @@ def sales_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per listing column: nulls, placeholders, padded text, and repeated export rows.
 
     One aggregate pass computes every count; a second, per-sale_id aggregate
-    gives the number of repeated rows.  Both are single-row results, so the
-    final cross join and unpivot are constant-size.
+    (a scalar subquery) gives the number of repeated rows.  The unpivot runs
+    on the single result row.
     """
     df = _sales(spark, folder)
     aggs = [F.count(F.lit(1)).alias("n_rows")]
@@ -276,13 +276,13 @@ def sales_quality_report(spark: SparkSession, folder: str) -> DataFrame:
             F.count_if(col == 0).alias(f"{c}__ph"),
             F.lit(0).cast("bigint").alias(f"{c}__pad"),
         ]
-    counts = df.agg(*aggs)
     repeats = (
         df.groupBy("sale_id")
         .agg(F.count(F.lit(1)).alias("n"))
-        .agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("bigint").alias("n_repeated_rows"))
+        .agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("bigint"))
+        .scalar()
     )
-    both = counts.crossJoin(F.broadcast(repeats))
+    both = df.agg(*aggs).withColumn("n_repeated_rows", repeats)
     cols = list(_STRING_COLUMNS) + list(S.REGION_COLUMNS)
     stack = ", ".join(f"'{c}', `{c}__null`, `{c}__ph`, `{c}__pad`" for c in cols)
     return both.selectExpr(

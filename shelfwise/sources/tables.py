@@ -99,13 +99,13 @@ def conform(df: DataFrame, schema: T.StructType, rename: dict[str, str] | None =
     rename = {k.lower(): v for k, v in (rename or {}).items()}
     by_target = {}
     for c in df.columns:
-        by_target[rename.get(c.lower(), c).lower()] = c
+        by_target.setdefault(rename.get(c.lower(), c).lower(), c)
     cols = []
     for field in schema.fields:
         src = by_target.get(field.name.lower())
         if src is None:
             raise ValueError(f"column {field.name!r} missing; have {df.columns}")
-        cols.append(F.col(f"`{src}`").cast(field.dataType).alias(field.name))
+        cols.append(F.col(f"`{src}`").try_cast(field.dataType).alias(field.name))
     return df.select(*cols)
 
 

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shelfwise.operators.ranking import ranked_within
+
 BOOK_FIELDS = (
     "book_title",
     "book_author",
@@ -81,20 +83,23 @@ def neighbours(
     return directed.join(ids, "seed_isbn", "left_semi")
 
 
-def rank_neighbours(nbrs: DataFrame, k: int | None = None) -> DataFrame:
+def rank_neighbours(nbrs: DataFrame, k: int | None = None, groups: tuple[str, ...] = ("seed_isbn",)) -> DataFrame:
     """Add ``rank`` 1, 2, ... per seed by similarity desc, n_pairs desc, isbn asc; keep ranks <= k.
 
-    With ``k`` set, Spark plans the rank filter as a per-task group limit
-    before the shuffle, so a seed with very many neighbours ships only k
-    rows per task.
+    With ``k`` set, a window ranks each seed and Spark plans the rank filter
+    as a per-task group limit before the shuffle, so a seed with very many
+    neighbours ships only k rows per task.  Without ``k`` the whole
+    neighbour list is ranked with a distributed global sort
+    (``ranking.ranked_within``), so no seed's list has to fit in one task.
+    ``groups`` are the columns a ranking restarts on.
     """
-    w = Window.partitionBy("seed_isbn").orderBy(
-        F.col("similarity").desc(), F.col("n_pairs").desc(), F.col("isbn").asc()
-    )
-    ranked = nbrs.withColumn("rank", F.row_number().over(w).cast("int"))
-    if k is not None:
-        ranked = ranked.where(F.col("rank") <= F.lit(k))
-    return ranked.select("seed_isbn", "rank", "isbn", "similarity", "n_pairs")
+    order = [F.col("similarity").desc(), F.col("n_pairs").desc(), F.col("isbn").asc()]
+    if k is None:
+        ranked = ranked_within(nbrs, list(groups), order)
+    else:
+        w = Window.partitionBy(*groups).orderBy(*order)
+        ranked = nbrs.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= F.lit(k))
+    return ranked.select(*groups, "rank", "isbn", "similarity", "n_pairs")
 
 
 def enrich(

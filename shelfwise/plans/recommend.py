@@ -11,7 +11,7 @@ builds the whole similarity table once with the salted pair join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.functions.exprs import AGE_BANDS
@@ -229,10 +229,7 @@ def recommend_books_all_bands(spark: SparkSession, folder: str) -> DataFrame:
     seeds = _seed(spark, folder)
     sims = SIM.seed_similarities(tagged, seeds, DEFAULT_MIN_RATING, keys=["age_band"])
     q = REC.qualifying(sims, MIN_SIMILARITY, MIN_PAIRS)
-    w = Window.partitionBy("age_band", "seed_isbn").orderBy(
-        F.col("similarity").desc(), F.col("n_pairs").desc(), F.col("isbn").asc()
-    )
-    ranked = q.withColumn("rank", F.row_number().over(w).cast("int"))
+    ranked = REC.rank_neighbours(q, groups=("age_band", "seed_isbn"))
     cat = _catalogue(spark, folder)
     seed_known = cat.select(F.col("isbn").alias("seed_isbn"))
     out = ranked.join(seed_known, "seed_isbn", "left_semi").join(

@@ -8,8 +8,9 @@ neighbours, say), ``ranked_within`` instead:
    so partitions hold consecutive, ordered slices of the global order;
 2. stamps each row with its partition id and position
    (``monotonically_increasing_id`` keeps the position in its low 33 bits)
-   and pins that with a reliable ``checkpoint()`` so every later read sees the
-   same numbering even if an executor is lost;
+   and pins that by writing the stamped rows to the shared scratch folder and
+   reading them back, so every later read sees the same numbering even if an
+   executor is lost;
 3. turns per-partition row counts -- one row per partition -- into start
    offsets, giving every row its global position;
 4. subtracts the first global position of its group.
@@ -25,6 +26,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwise.session import scratch_path
+
 _LOW_BITS = 33
 
 
@@ -32,8 +35,8 @@ def ranked_within(df: DataFrame, groups: Sequence[str], order: Sequence[Column],
     """``df`` with ``out`` = 1, 2, ... inside each combination of ``groups``, in ``order``.
 
     ``order`` must make the order total (end with a unique column) for the
-    numbering to be repeatable.  Needs ``spark.checkpoint.dir`` (or a
-    context checkpoint folder) to be set.
+    numbering to be repeatable.  The stamped rows are written once under the
+    session's shared scratch folder (``session.checkpoint_root``).
     """
     key = F.struct(*[F.col(g) for g in groups])
     keys = [F.col("_g").asc_nulls_first(), *order]
@@ -43,8 +46,11 @@ def ranked_within(df: DataFrame, groups: Sequence[str], order: Sequence[Column],
         .sortWithinPartitions(*keys)
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_mid", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
     )
+    spark = df.sparkSession
+    pinned = scratch_path(spark, "ranking")
+    staged.write.parquet(pinned)
+    staged = spark.read.parquet(pinned)
     local = F.col("_mid") - F.shiftleft(F.col("_pid").cast("bigint"), _LOW_BITS)
     counts = staged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     # One row per partition: the running sum is over a constant-size table.

@@ -2,7 +2,9 @@
 
 The library never creates a session and never picks a machine-local scratch
 folder: durable intermediate data (stream checkpoints, written tables) goes
-under the shared folder named by ``spark.checkpoint.dir``.
+under the shared folder named by ``spark.checkpoint.dir``, or, when the
+session names none, under the session's warehouse folder, which a cluster
+keeps on shared storage for its managed tables.
 """
 
 from __future__ import annotations
@@ -12,24 +14,25 @@ import uuid
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+WAREHOUSE_CONF = "spark.sql.warehouse.dir"
+WAREHOUSE_SCRATCH = "_shelfwise_scratch"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder configured on the session.
+    """The shared folder for checkpoints and intermediate tables.
 
-    Looks at ``spark.checkpoint.dir`` in the SQL conf, then at the folder set
-    with ``SparkContext.setCheckpointDir``.  Raises when neither is set: on a
-    cluster only the caller knows which folder every executor can reach.
+    ``spark.checkpoint.dir`` from the session conf, else the folder set with
+    ``SparkContext.setCheckpointDir``, else a scratch folder inside the
+    session's warehouse folder.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
-        jsc = spark.sparkContext._jsc
-        opt = jsc.sc().getCheckpointDir()
+        root = spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
+    if not root:
+        opt = spark.sparkContext._jsc.sc().getCheckpointDir()
         root = opt.get() if opt.isDefined() else None
     if not root:
-        raise RuntimeError(
-            f"{CHECKPOINT_CONF} is not set; point it at a folder shared by all executors"
-        )
+        root = f"{spark.conf.get(WAREHOUSE_CONF).rstrip('/')}/{WAREHOUSE_SCRATCH}"
     return root.rstrip("/")
 
 

@@ -196,3 +196,30 @@ def with_age_bands(
     if unfiltered_band is not None:
         arr = F.concat(F.array(F.lit(unfiltered_band)), arr)
     return tagged.select(*ratings.columns, F.explode(arr).alias("age_band"))
+
+
+def country_of(location: str = "location"):
+    """The country part of a ``city, region, country`` location: last part, trimmed, lower-case; empty is null."""
+    last = F.lower(F.trim(F.element_at(F.split(F.col(location), ","), -1)))
+    return F.when(last != "", last)
+
+
+def country_report(readers: DataFrame, ratings: DataFrame, min_rating: int = 4) -> DataFrame:
+    """Per reader country: readers, their ratings, positive ratings and the positive share.
+
+    Ratings are first reduced to one row per rater (partial-aggregated), so
+    the join to readers is one row per reader whatever a rater's volume.
+    Ratings of raters without a readers row are not counted.
+    """
+    r = F.col("book_rating")
+    per_user = ratings.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("_n"), F.count_if(r >= min_rating).alias("_p")
+    )
+    located = readers.select("user_id", country_of().alias("country"))
+    joined = located.join(per_user, "user_id", "left")
+    agg = joined.groupBy("country").agg(
+        F.count(F.lit(1)).alias("n_readers"),
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("n_ratings"),
+        F.coalesce(F.sum("_p"), F.lit(0)).cast("bigint").alias("n_positive"),
+    )
+    return agg.withColumn("positive_share", F.try_divide(F.col("n_positive"), F.nullif(F.col("n_ratings"), F.lit(0))))

@@ -62,9 +62,10 @@ def region_report(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return with_best_region(region_totals(df, keys))
 
 
-def period_totals(df: DataFrame, period: str = "year", out: str = "global_sales") -> DataFrame:
-    """Per period, the exact sum of the rows' rounded worldwide totals, rounded to 2 places."""
-    return df.groupBy(period).agg(round_half_up(F.sum(row_total()), 2).alias(out))
+def period_totals(df: DataFrame, period: str | Sequence[str] = "year", out: str = "global_sales") -> DataFrame:
+    """Per period (or any grouping), the exact sum of the rows' rounded worldwide totals, rounded to 2 places."""
+    keys = [period] if isinstance(period, str) else list(period)
+    return df.groupBy(*keys).agg(round_half_up(F.sum(row_total()), 2).alias(out))
 
 
 def _title_struct() -> Column:

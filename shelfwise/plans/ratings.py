@@ -299,3 +299,19 @@ def approx_top_rated_books(spark: SparkSession, folder: str) -> DataFrame:
     return heavy_hitters(kept, "isbn", capacity=10_000, limit=100).select(
         "isbn", F.col("est").alias("est_positive")
     )
+
+
+def reader_country_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per reader country (last part of the location): readers, ratings, positive ratings and share."""
+    return R.country_report(_readers(spark, folder), _ratings(spark, folder), DEFAULT_MIN_RATING)
+
+
+READER_COUNTRY_REPORT_SQL = f"""
+WITH l AS (SELECT user_id, nullif(lower(trim(string_split(location, ',')[-1])), '') AS country FROM readers),
+     u AS (SELECT user_id, count(*) AS n, count(*) FILTER (WHERE book_rating >= {DEFAULT_MIN_RATING}) AS p
+           FROM book_ratings GROUP BY user_id)
+SELECT country, CAST(count(*) AS BIGINT) AS n_readers, CAST(coalesce(sum(u.n), 0) AS BIGINT) AS n_ratings,
+       CAST(coalesce(sum(u.p), 0) AS BIGINT) AS n_positive,
+       coalesce(sum(u.p), 0) / nullif(CAST(coalesce(sum(u.n), 0) AS DOUBLE), 0) AS positive_share
+FROM l LEFT JOIN u ON l.user_id = u.user_id GROUP BY country
+"""

@@ -288,3 +288,49 @@ FROM r LEFT JOIN c ON c.isbn = r.isbn WHERE r.rank <= {k}
 
 RECOMMEND_BOOKS_BATCH_SQL = batch_sql(similarities_sql(_BAND2_IMPUTED))
 
+
+
+def recommendation_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per age band (0 = no filter): catalogue books with at least one qualifying neighbour, and their share.
+
+    One pass: ratings are imputed and tagged with every band of their rater
+    plus band 0, similarities are computed per band with the salted pair
+    join, and qualifying pairs are read from both ends.
+    """
+    ratings = R.impute_hashed(_ratings(spark, folder), DEFAULT_SEED)
+    tagged = R.with_age_bands(ratings, read_table(spark, folder, "readers"), unfiltered_band=NO_BAND)
+    sims = REC.qualifying(SIM.item_similarities(tagged, DEFAULT_MIN_RATING, keys=["age_band"]), MIN_SIMILARITY, MIN_PAIRS)
+    ends = sims.select("age_band", F.explode(F.array("item_a", "item_b")).alias("isbn")).distinct()
+    catalogue = read_table(spark, folder, "books").select("isbn").distinct()
+    covered = ends.join(catalogue, "isbn", "left_semi").groupBy("age_band").agg(F.count(F.lit(1)).alias("n_books"))
+    n_catalogue = catalogue.agg(F.count(F.lit(1))).scalar()
+    bands = spark.createDataFrame([(b,) for b in (NO_BAND, *[b for b, _, _ in AGE_BANDS])], "age_band int")
+    out = bands.join(covered, "age_band", "left").select(
+        F.col("age_band").cast("int"), F.coalesce("n_books", F.lit(0)).cast("bigint").alias("n_books"),
+        n_catalogue.alias("n_catalogue"),
+    )
+    return out.withColumn("share", F.try_divide(F.col("n_books"), F.nullif(F.col("n_catalogue"), F.lit(0))))
+
+
+def _coverage_sql() -> str:
+    blocks = [(NO_BAND, IMPUTED_SQL)] + [(b, band_ratings_sql(IMPUTED_SQL, b)) for b, _, _ in AGE_BANDS]
+    sims = "\nUNION ALL\n".join(
+        f"SELECT {b} AS age_band, item_a, item_b FROM ({similarities_sql(src)}) s{b} "
+        f"WHERE similarity >= {MIN_SIMILARITY} AND n_pairs >= {MIN_PAIRS}"
+        for b, src in blocks
+    )
+    values = ", ".join(f"({b})" for b, _ in blocks)
+    return f"""
+WITH q AS ({sims}),
+     e AS (SELECT DISTINCT age_band, isbn FROM (SELECT age_band, item_a AS isbn FROM q UNION ALL
+                                                 SELECT age_band, item_b FROM q) x
+           WHERE isbn IN (SELECT isbn FROM books)),
+     c AS (SELECT count(DISTINCT isbn) AS n FROM books),
+     b AS (SELECT * FROM (VALUES {values}) v(age_band))
+SELECT CAST(b.age_band AS INTEGER) AS age_band, CAST(count(e.isbn) AS BIGINT) AS n_books,
+       CAST(any_value(c.n) AS BIGINT) AS n_catalogue, count(e.isbn) / nullif(CAST(any_value(c.n) AS DOUBLE), 0) AS share
+FROM b CROSS JOIN c LEFT JOIN e ON e.age_band = b.age_band GROUP BY b.age_band
+"""
+
+
+RECOMMENDATION_COVERAGE_SQL = _coverage_sql()

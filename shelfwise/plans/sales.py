@@ -8,7 +8,7 @@ as an independent check.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwise.operators import sales as S
@@ -343,3 +343,29 @@ def approx_distinct_titles_by_platform(spark: SparkSession, folder: str, rsd: fl
         F.approx_count_distinct("name", rsd).cast("bigint").alias("n_titles"),
         F.count(F.lit(1)).alias("n_rows"),
     )
+
+
+# --- trends ------------------------------------------------------------------------
+
+
+def platform_year_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Per platform and release year: worldwide units and the platform's share of that year.
+
+    Units are exact sums of rounded row totals, rounded to 2 places; the
+    share divides them by the year's total over all platforms (null when
+    the year's total is null or 0).  The year total is a window over the
+    already aggregated (platform, year) rows, so each window partition holds
+    one year's platforms.
+    """
+    per = S.period_totals(_sales(spark, folder), ["platform", "year"], "units")
+    year_total = F.sum("units").over(Window.partitionBy("year"))
+    return per.select(
+        "platform", "year", "units", F.try_divide(F.col("units"), F.nullif(year_total, F.lit(0.0))).alias("share")
+    )
+
+
+PLATFORM_YEAR_TREND_SQL = f"""
+WITH p AS (SELECT platform, year, CAST(round(sum({_ROW_TOTAL}), 2) AS DOUBLE) AS units
+           FROM game_sales GROUP BY platform, year)
+SELECT platform, year, units, units / nullif(sum(units) OVER (PARTITION BY year), 0) AS share FROM p
+"""

@@ -29,7 +29,12 @@ def _events(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "rating_events")
 
 
-_DEDUPED = "SELECT * FROM rating_events QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY arrival_time) = 1"
+# The feed with one row per event id; times as plain UTC timestamps.
+_DEDUPED = (
+    "SELECT event_id, user_id, isbn, book_rating, timezone('UTC', event_time) AS event_time, "
+    "timezone('UTC', arrival_time) AS arrival_time FROM rating_events "
+    "QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY arrival_time) = 1"
+)
 _LATENESS_US = "(epoch_us(arrival_time) - epoch_us(event_time))"
 
 
@@ -97,7 +102,7 @@ QUALIFY row_number() OVER (PARTITION BY user_id, isbn ORDER BY event_time DESC,
 RATING_EVENTS_MERGE_SQL = f"""
 WITH w AS ({_WINNERS})
 SELECT r.user_id, r.isbn, r.book_rating, 'snapshot' AS source, CAST(NULL AS BIGINT) AS event_id,
-       CAST(NULL AS TIMESTAMPTZ) AS event_time
+       CAST(NULL AS TIMESTAMP) AS event_time
 FROM book_ratings r WHERE NOT EXISTS (SELECT 1 FROM w WHERE w.user_id = r.user_id AND w.isbn = r.isbn)
 UNION ALL
 SELECT user_id, isbn, book_rating, 'event' AS source, event_id, event_time FROM w WHERE book_rating IS NOT NULL
@@ -142,7 +147,7 @@ def ratings_as_of(spark: SparkSession, folder: str) -> DataFrame:
 
 RATINGS_AS_OF_SQL = f"""
 SELECT user_id, isbn, book_rating, event_id, event_time FROM (
-  SELECT * FROM ({_DEDUPED}) d WHERE arrival_time <= TIMESTAMPTZ '2026-02-15 00:00:00+00'
+  SELECT * FROM ({_DEDUPED}) d WHERE arrival_time <= TIMESTAMP '2026-02-15 00:00:00'
   QUALIFY row_number() OVER (PARTITION BY user_id, isbn ORDER BY event_time DESC, event_id DESC) = 1
 ) w WHERE book_rating IS NOT NULL
 """

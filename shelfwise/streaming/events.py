@@ -116,7 +116,7 @@ def _committed_batches(spark: SparkSession, log: str) -> dict[int, str]:
     return out
 
 
-def write_batch(df: DataFrame, log: str, batch_id: int) -> None:
+def write_batch(df: DataFrame, log: str, batch_id: int, partition_by: list[str] | None = None) -> None:
     """Write one micro-batch's rows to ``log`` once.
 
     Each attempt writes a new folder ``batch=<id>_<attempt>``; a replayed
@@ -126,7 +126,10 @@ def write_batch(df: DataFrame, log: str, batch_id: int) -> None:
     spark = df.sparkSession
     if batch_id in _committed_batches(spark, log):
         return
-    df.write.mode("errorifexists").parquet(f"{log.rstrip('/')}/batch={batch_id}_{uuid.uuid4().hex[:12]}")
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(f"{log.rstrip('/')}/batch={batch_id}_{uuid.uuid4().hex[:12]}")
 
 
 def read_log(spark: SparkSession, log: str, schema) -> DataFrame:
@@ -137,6 +140,25 @@ def read_log(spark: SparkSession, log: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(*paths)
 
 
+def read_log_buckets(spark: SparkSession, log: str, schema, buckets: list[int] | None = None) -> DataFrame:
+    """Committed batches of a log written partitioned by ``_bucket``, limited to ``buckets``.
+
+    The bucket folders are chosen by listing, so only the wanted buckets are
+    opened; the result has the log's columns without ``_bucket``.
+    """
+    wanted = None if buckets is None else {f"_bucket={b}" for b in buckets}
+    dirs = []
+    for path in _committed_batches(spark, log).values():
+        root, fs = _fs(spark, path)
+        for st in fs.listStatus(root):
+            name = st.getPath().getName()
+            if st.isDirectory() and name.startswith("_bucket=") and (wanted is None or name in wanted):
+                dirs.append(st.getPath().toString())
+    if not dirs:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*dirs)
+
+
 # --- append-only outputs ----------------------------------------------------------------
 
 
@@ -208,6 +230,14 @@ def _latest(events: DataFrame) -> DataFrame:
 
 
 CHANGE_SCHEMA = "user_id bigint, isbn string, book_rating int, event_id bigint, event_time timestamp"
+# Rows of the merge's own snapshot copy and change log carry a user bucket, the
+# folder partition that lets a micro-batch read only the users it touches.
+BUCKETS = 32
+SNAPSHOT_SCHEMA = "user_id bigint, isbn string, book_rating int"
+
+
+def user_bucket(n: int = BUCKETS) -> Column:
+    return F.pmod(F.xxhash64(F.col("user_id")), F.lit(n)).cast("int")
 
 
 def merged_ratings(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
@@ -239,20 +269,38 @@ def ratings_as_of(events: DataFrame, as_of: str) -> DataFrame:
 class RatingsMerge:
     """Stream rating changes into a merge-on-read ratings table under ``base``.
 
-    ``base/changes`` holds, per micro-batch, each touched key's winning
-    event within the batch.  ``table()`` resolves snapshot + changes.
-    Optional followers keep derived tables current per batch.
+    ``base/snapshot`` is a one-time copy of the starting table and
+    ``base/changes`` holds, per micro-batch, each touched key's winning event
+    within the batch; both are partitioned by a hash bucket of ``user_id``.
+    ``table()`` resolves snapshot + changes.  Optional followers keep derived
+    tables current per batch; they open only the bucket folders of the users
+    a micro-batch touches, so a small micro-batch reads a few buckets rather
+    than the whole snapshot.
     """
 
-    def __init__(self, spark: SparkSession, snapshot: DataFrame, base: str):
+    def __init__(self, spark: SparkSession, snapshot: DataFrame, base: str, buckets: int = BUCKETS):
         self.spark = spark
-        self.snapshot = snapshot.select(*KEY, "book_rating")
+        self.source = snapshot.select(*KEY, "book_rating")
         self.base = base.rstrip("/")
+        self.buckets = buckets
+        self.snapshot_log = f"{self.base}/snapshot"
         self.changes_log = f"{self.base}/changes"
         self.followers: list[Callable[[DataFrame, int], None]] = []
 
+    def initialise(self) -> None:
+        """Copy the starting table, bucketed by user (once; a rerun finds it committed)."""
+        bucketed = self.source.withColumn("_bucket", user_bucket(self.buckets))
+        write_batch(bucketed, self.snapshot_log, -1, ["_bucket"])
+
+    @property
+    def snapshot(self) -> DataFrame:
+        """The starting table (the bucketed copy once ``initialise`` has run)."""
+        if not _committed_batches(self.spark, self.snapshot_log):
+            return self.source
+        return read_log_buckets(self.spark, self.snapshot_log, SNAPSHOT_SCHEMA)
+
     def changes(self) -> DataFrame:
-        return read_log(self.spark, self.changes_log, CHANGE_SCHEMA)
+        return read_log_buckets(self.spark, self.changes_log, CHANGE_SCHEMA)
 
     def table(self) -> DataFrame:
         return merged_ratings(self.snapshot, self.changes())
@@ -260,12 +308,16 @@ class RatingsMerge:
     def before_after(self, scope: DataFrame, touched: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Current rows of the keys (or users) in ``scope`` before and after applying ``touched``.
 
-        ``scope`` has the key columns or just ``user_id``; only rows in scope
-        are read, via semi-joins on the snapshot and the change log.
+        ``scope`` has the key columns or just ``user_id``; only the bucket
+        folders of the users in scope are read from the snapshot copy and
+        the change log.
         """
+        self.initialise()
         on = scope.columns
-        snap = self.snapshot.join(scope, on, "left_semi")
-        prior = self.changes().join(scope, on, "left_semi")
+        # At most ``buckets`` distinct values: a bounded list of folders to open.
+        hit = [r[0] for r in scope.select(user_bucket(self.buckets)).distinct().collect()]
+        snap = read_log_buckets(self.spark, self.snapshot_log, SNAPSHOT_SCHEMA, hit).join(scope, on, "left_semi")
+        prior = read_log_buckets(self.spark, self.changes_log, CHANGE_SCHEMA, hit).join(scope, on, "left_semi")
         before = merged_ratings(snap, prior).select(*KEY, "book_rating")
         after = merged_ratings(snap, prior.unionByName(touched.select(*prior.columns))).select(*KEY, "book_rating")
         return before, after
@@ -275,9 +327,13 @@ class RatingsMerge:
         # Followers see the table before this batch's changes are committed.
         for follow in self.followers:
             follow(touched, batch_id)
-        write_batch(touched, self.changes_log, batch_id)
+        write_batch(touched.withColumn("_bucket", user_bucket(self.buckets)), self.changes_log, batch_id, ["_bucket"])
 
     def run(self, events: DataFrame, checkpoint: str) -> None:
+        if self.followers:
+            # Followers read touched users by bucket; the plain merge only
+            # needs the starting table when the final table is resolved.
+            self.initialise()
         run_batches(dedupe_events(events), checkpoint, self.handle)
 
 

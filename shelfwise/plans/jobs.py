@@ -75,17 +75,22 @@ def run_ratings_ingest(spark: SparkSession, lines: DataFrame, out: str, run_id:
 
 
 def sales_reports(sales: DataFrame) -> dict[str, DataFrame]:
-    """The four report tables of the sales run over a listing DataFrame."""
+    """The four report tables of the sales run over a listing DataFrame.
+
+    Reports are written in reading order (by genre, then platform; winners
+    by platform, then genre).  They are aggregates with one row per group,
+    so the sort is over a small table.
+    """
     gp = S.region_report(sales, ["genre", "platform"])
     return {
         "peak_year_report": S.peak_period(sales, "year").select(
             "year", "year_sales", "name", "platform", "publisher", "title_sales"
         ),
-        "genre_region_report": S.region_report(sales, ["genre"]),
-        "genre_platform_region_report": gp,
-        "best_genre_per_platform": S.leaders_per_group(gp, "platform").select(
-            "platform", "genre", "best_sales", "best_region"
-        ),
+        "genre_region_report": S.region_report(sales, ["genre"]).orderBy("genre"),
+        "genre_platform_region_report": gp.orderBy("genre", "platform"),
+        "best_genre_per_platform": S.leaders_per_group(gp, "platform")
+        .select("platform", "genre", "best_sales", "best_region")
+        .orderBy("platform", "genre"),
     }
 
 

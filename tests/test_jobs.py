@@ -7,7 +7,6 @@ import pytest
 from shelfwise.plans import jobs
 from shelfwise.plans import ratings as RQ
 from shelfwise.plans import recommend as RP
-from shelfwise.plans import sales as SQ
 from shelfwise.sources import feed
 from tests._oracle import assert_same, duck, rows_of
 

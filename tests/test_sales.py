@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from shelfwise.operators import sales as S
 from shelfwise.plans import sales as P

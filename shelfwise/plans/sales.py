@@ -369,3 +369,29 @@ WITH p AS (SELECT platform, year, CAST(round(sum({_ROW_TOTAL}), 2) AS DOUBLE) AS
            FROM game_sales GROUP BY platform, year)
 SELECT platform, year, units, units / nullif(sum(units) OVER (PARTITION BY year), 0) AS share FROM p
 """
+
+
+def publisher_name_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Publisher spellings that differ only by letter case or surrounding white space.
+
+    One row per spelling whose normalised form (trimmed, lower-case) has two
+    or more spellings, with its row count and the number of spellings of
+    that form: the publishers the per-publisher report keeps apart.  The
+    spellings per form are counted with a window over the already
+    aggregated (form, spelling) rows.
+    """
+    df = _sales(spark, folder).where(F.col("publisher").isNotNull())
+    form = F.lower(F.regexp_replace(F.col("publisher"), r"^\s+|\s+$", ""))
+    per = df.groupBy(form.alias("normalized"), F.col("publisher")).agg(F.count(F.lit(1)).alias("n_rows"))
+    spellings = F.count(F.lit(1)).over(Window.partitionBy("normalized"))
+    out = per.withColumn("n_spellings", spellings).where(F.col("n_spellings") > 1)
+    return out.select("normalized", "publisher", "n_rows", "n_spellings")
+
+
+PUBLISHER_NAME_VARIANTS_SQL = r"""
+WITH p AS (SELECT lower(regexp_replace(publisher, '^\s+|\s+$', '', 'g')) AS normalized, publisher,
+                  CAST(count(*) AS BIGINT) AS n_rows
+           FROM game_sales WHERE publisher IS NOT NULL GROUP BY 1, 2)
+SELECT normalized, publisher, n_rows, CAST(count(*) OVER (PARTITION BY normalized) AS BIGINT) AS n_spellings
+FROM p QUALIFY count(*) OVER (PARTITION BY normalized) > 1
+"""

@@ -17,3 +17,10 @@ EXACT = [
 def test_added_query_matches_sql(spark, request, which, fn, sql):
     folder = request.getfixturevalue(which)
     assert assert_same(fn(spark, folder), folder, sql) > 0
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd_dir"])
+def test_publisher_name_variants_matches_sql(spark, request, which):
+    folder = request.getfixturevalue(which)
+    n = assert_same(SQ.publisher_name_variants(spark, folder), folder, SQ.PUBLISHER_NAME_VARIANTS_SQL)
+    assert n >= 0

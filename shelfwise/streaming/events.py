@@ -16,7 +16,9 @@ a restarted query neither lose nor repeat a micro-batch:
   folder ``batch=<id>`` (skipped when a replay finds it already committed),
   and readers resolve the log to the current table.  Resolution is an
   aggregate -- latest event per key, or the sum of additive deltas -- so it
-  is independent of micro-batch boundaries.
+  is independent of micro-batch boundaries, and ``compact`` can fold any
+  prefix of batches into one ``compacted=<id>`` folder that readers then
+  start from.
 
 Redelivered events are dropped with ``dropDuplicatesWithinWatermark`` on an
 ``arrival_time`` watermark: copies share their arrival time, so the state
@@ -99,8 +101,8 @@ def _fs(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def _committed_batches(spark: SparkSession, log: str) -> dict[int, str]:
-    """Batch id -> one committed folder of that batch in ``log``."""
+def _committed(spark: SparkSession, log: str, prefix: str) -> dict[int, str]:
+    """Id -> one committed folder named ``<prefix>=<id>_<attempt>`` in ``log``."""
     root, fs = _fs(spark, log)
     if not fs.exists(root):
         return {}
@@ -108,23 +110,44 @@ def _committed_batches(spark: SparkSession, log: str) -> dict[int, str]:
     jvm = spark.sparkContext._jvm
     for st in fs.listStatus(root):
         name = st.getPath().getName()
-        if not (st.isDirectory() and name.startswith("batch=")):
+        if not (st.isDirectory() and name.startswith(prefix + "=")):
             continue
         path = st.getPath().toString()
         if fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")):
-            out.setdefault(int(name[len("batch="):].split("_")[0]), path)
+            out.setdefault(int(name[len(prefix) + 1:].split("_")[0]), path)
     return out
 
 
+def _committed_batches(spark: SparkSession, log: str) -> dict[int, str]:
+    """Batch id -> one committed folder of that batch in ``log``."""
+    return _committed(spark, log, "batch")
+
+
+def _live(spark: SparkSession, log: str) -> tuple[int | None, list[str]]:
+    """The folders that make up a log now: its newest compaction, then later batches.
+
+    Returns ``(compacted_through, paths)``.
+    """
+    compactions = _committed(spark, log, "compacted")
+    through = max(compactions) if compactions else None
+    paths = [compactions[through]] if through is not None else []
+    for batch_id, path in sorted(_committed_batches(spark, log).items()):
+        if through is None or batch_id > through:
+            paths.append(path)
+    return through, paths
+
+
 def write_batch(df: DataFrame, log: str, batch_id: int, partition_by: list[str] | None = None) -> None:
     """Write one micro-batch's rows to ``log`` once.
 
     Each attempt writes a new folder ``batch=<id>_<attempt>``; a replayed
-    batch whose earlier attempt committed is skipped, and an attempt that
-    failed before committing is never read.  Nothing is deleted.
+    batch whose earlier attempt committed (or that a compaction already
+    folded in) is skipped, and an attempt that failed before committing is
+    never read.  Nothing is deleted.
     """
     spark = df.sparkSession
-    if batch_id in _committed_batches(spark, log):
+    through, _ = _live(spark, log)
+    if batch_id in _committed_batches(spark, log) or (through is not None and batch_id <= through):
         return
     writer = df.write.mode("errorifexists")
     if partition_by:
@@ -133,22 +156,22 @@ def write_batch(df: DataFrame, log: str, batch_id: int, partition_by: list[str]
 
 
 def read_log(spark: SparkSession, log: str, schema) -> DataFrame:
-    """All committed batches of a merge-on-read log (empty when none yet)."""
-    paths = list(_committed_batches(spark, log).values())
+    """The current rows of a merge-on-read log (empty when nothing is committed yet)."""
+    _, paths = _live(spark, log)
     if not paths:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*paths)
 
 
 def read_log_buckets(spark: SparkSession, log: str, schema, buckets: list[int] | None = None) -> DataFrame:
-    """Committed batches of a log written partitioned by ``_bucket``, limited to ``buckets``.
+    """The current rows of a log written partitioned by ``_bucket``, limited to ``buckets``.
 
     The bucket folders are chosen by listing, so only the wanted buckets are
     opened; the result has the log's columns without ``_bucket``.
     """
     wanted = None if buckets is None else {f"_bucket={b}" for b in buckets}
     dirs = []
-    for path in _committed_batches(spark, log).values():
+    for path in _live(spark, log)[1]:
         root, fs = _fs(spark, path)
         for st in fs.listStatus(root):
             name = st.getPath().getName()
@@ -159,6 +182,28 @@ def read_log_buckets(spark: SparkSession, log: str, schema, buckets: list[int] |
     return spark.read.schema(schema).parquet(*dirs)
 
 
+def compact_log(
+    current: DataFrame, log: str, partition_by: list[str] | None = None
+) -> None:
+    """Fold a log's current rows (already reduced by the caller) into one ``compacted`` folder.
+
+    ``current`` must be the log's resolved rows -- the same aggregate the
+    readers apply -- so readers see the same table afterwards.  The folder
+    is named after the newest batch it covers; older folders stay in place
+    and are no longer read.
+    """
+    spark = current.sparkSession
+    through, paths = _live(spark, log)
+    batches = _committed_batches(spark, log)
+    newest = max(batches) if batches else None
+    if newest is None or (through is not None and newest <= through):
+        return
+    writer = current.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(f"{log.rstrip('/')}/compacted={newest}_{uuid.uuid4().hex[:12]}")
+
+
 # --- append-only outputs ----------------------------------------------------------------
 
 
@@ -329,6 +374,11 @@ class RatingsMerge:
             follow(touched, batch_id)
         write_batch(touched.withColumn("_bucket", user_bucket(self.buckets)), self.changes_log, batch_id, ["_bucket"])
 
+    def compact(self) -> None:
+        """Fold the change log into one folder: each key's winning event so far."""
+        current = _latest(self.changes()).withColumn("_bucket", user_bucket(self.buckets))
+        compact_log(current, self.changes_log, ["_bucket"])
+
     def run(self, events: DataFrame, checkpoint: str) -> None:
         if self.followers:
             # Followers read touched users by bucket; the plain merge only
@@ -383,6 +433,11 @@ class PositiveCounts:
         summed = delta.groupBy("isbn").agg(*[F.sum(c).alias(c) for c in ("d_ratings", "d_positive", "d_readers")])
         write_batch(summed, self.log, batch_id)
 
+    def compact(self) -> None:
+        """Fold the delta log into one folder of per-isbn sums."""
+        d = read_log(self.merge.spark, self.log, COUNT_DELTA_SCHEMA)
+        compact_log(d.groupBy("isbn").agg(*[F.sum(c).alias(c) for c in ("d_ratings", "d_positive", "d_readers")]), self.log)
+
     def table(self) -> DataFrame:
         d = read_log(self.merge.spark, self.log, COUNT_DELTA_SCHEMA)
         s = d.groupBy("isbn").agg(
@@ -432,6 +487,12 @@ class SimilarityRefresh:
         )
         write_batch(summed, self.log, batch_id)
 
+    def compact(self) -> None:
+        """Fold the delta log into one folder of per-pair sums; pairs with no co-rater left drop out."""
+        d = read_log(self.merge.spark, self.log, MOMENT_DELTA_SCHEMA)
+        sums = d.groupBy("item_a", "item_b").agg(*[F.sum(c).alias(c) for c in ("sum_xy", "sum_xx", "sum_yy", "n_pairs")])
+        compact_log(sums.where(F.col("n_pairs") != 0), self.log)
+
     def table(self) -> DataFrame:
         d = read_log(self.merge.spark, self.log, MOMENT_DELTA_SCHEMA)
         m = d.groupBy("item_a", "item_b").agg(

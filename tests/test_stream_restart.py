@@ -50,6 +50,10 @@ def test_streams_survive_restart_and_batching(spark, request, tmp_path, which):
 
     _stage(folder, str(feed_dir), range(0, 2))
     run_all()
+    # Fold the logs written so far; later batches and readers build on that.
+    merge.compact()
+    counts.compact()
+    sims.compact()
     _stage(folder, str(feed_dir), range(2, N_FILES))
     run_all()
 
@@ -63,8 +67,9 @@ def test_streams_survive_restart_and_batching(spark, request, tmp_path, which):
     assert assert_same(spark.read.parquet(f"{base}/dedup"), folder, P.RATING_EVENTS_DEDUP_SQL) > 0
     assert assert_same(spark.read.parquet(f"{base}/late"), folder, P.LATE_RATING_EVENTS_SQL) > 0
     assert assert_same(windows, folder, P.RATING_EVENTS_WINDOWED_COUNTS_SQL) > 0
-    # More than one micro-batch really ran.
+    # More than one micro-batch really ran, and a compaction is being read.
     assert len(EV._committed_batches(spark, f"{base}/merge/changes")) >= N_FILES
+    assert EV._live(spark, f"{base}/merge/changes")[0] is not None
 
 
 def test_replayed_batch_is_not_applied_twice(spark, tmp_path):
@@ -74,3 +79,8 @@ def test_replayed_batch_is_not_applied_twice(spark, tmp_path):
     EV.write_batch(df, log, 0)
     EV.write_batch(df, log, 0)
     assert EV.read_log(spark, log, EV.CHANGE_SCHEMA).count() == 1
+    EV.write_batch(df, log, 1)
+    EV.compact_log(EV.read_log(spark, log, EV.CHANGE_SCHEMA).limit(1), log)
+    # A replay of a batch the compaction covers adds nothing.
+    EV.write_batch(df, log, 1)
+    assert EV.read_log(spark, log, EV.CHANGE_SCHEMA).count() == 1

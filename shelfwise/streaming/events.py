@@ -533,5 +533,5 @@ def lateness_report(events: DataFrame) -> DataFrame:
     # Five rows: the total is a window over a constant-size table.
     total = F.sum("n_events").over(Window.partitionBy())
     return joined.select(
-        "bucket", "n_events", (F.col("n_events") / total).alias("share"), "max_lateness_seconds"
+        "bucket", "n_events", F.try_divide(F.col("n_events"), total).alias("share"), "max_lateness_seconds"
     )

@@ -20,3 +20,12 @@ EXACT = [
 def test_stream_query_matches_sql(spark, request, which, fn, sql):
     folder = request.getfixturevalue(which)
     assert assert_same(fn(spark, folder), folder, sql) > 0
+
+
+def test_lateness_report_on_an_empty_feed(spark):
+    from shelfwise.sources.tables import RATING_EVENTS
+    from shelfwise.streaming import events as EV
+
+    rows = EV.lateness_report(spark.createDataFrame([], RATING_EVENTS)).collect()
+    got = {r.bucket: (r.n_events, r.share, r.max_lateness_seconds) for r in rows}
+    assert got == {b: (0, None, None) for b in ("<=2m", "<=1h", "<=24h", "<=7d", ">7d")}

@@ -352,22 +352,26 @@ def platform_year_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Per platform and release year: worldwide units and the platform's share of that year.
 
     Units are exact sums of rounded row totals, rounded to 2 places; the
-    share divides them by the year's total over all platforms (null when
-    the year's total is null or 0).  The year total is a window over the
-    already aggregated (platform, year) rows, so each window partition holds
-    one year's platforms.
+    share divides them by the exact sum of that year's units over all
+    platforms (null when it is null or 0).  The year total is a window over
+    the already aggregated (platform, year) rows, so each window partition
+    holds one year's platforms.
     """
-    per = S.period_totals(_sales(spark, folder), ["platform", "year"], "units")
-    year_total = F.sum("units").over(Window.partitionBy("year"))
+    per = _sales(spark, folder).groupBy("platform", "year").agg(F.round(F.sum(S.row_total()), 2).alias("_units"))
+    year_total = F.sum("_units").over(Window.partitionBy("year"))
     return per.select(
-        "platform", "year", "units", F.try_divide(F.col("units"), F.nullif(year_total, F.lit(0.0))).alias("share")
+        "platform",
+        "year",
+        F.col("_units").cast("double").alias("units"),
+        F.try_divide(F.col("_units").cast("double"), F.nullif(year_total.cast("double"), F.lit(0.0))).alias("share"),
     )
 
 
 PLATFORM_YEAR_TREND_SQL = f"""
-WITH p AS (SELECT platform, year, CAST(round(sum({_ROW_TOTAL}), 2) AS DOUBLE) AS units
-           FROM game_sales GROUP BY platform, year)
-SELECT platform, year, units, units / nullif(sum(units) OVER (PARTITION BY year), 0) AS share FROM p
+WITH p AS (SELECT platform, year, round(sum({_ROW_TOTAL}), 2) AS u FROM game_sales GROUP BY platform, year)
+SELECT platform, year, CAST(u AS DOUBLE) AS units,
+       CAST(u AS DOUBLE) / nullif(CAST(sum(u) OVER (PARTITION BY year) AS DOUBLE), 0) AS share
+FROM p
 """
 
 

@@ -22,7 +22,7 @@ def _clean(line):
 
 
 def _split(line, sep):
-    """Reference splitter: the csv module in strict mode, plus a check that
+    """Independent splitter: the csv module in strict mode, plus a check that
     every field is either fully quoted or free of quotes."""
     pieces = []
     i, n = 0, len(line)
@@ -62,7 +62,7 @@ def _split(line, sep):
             return pieces
 
 
-def test_reference_splitter_agrees_with_csv_module():
+def test_independent_splitter_agrees_with_csv_module():
     for line in ['a,"b, c",,"d ""q"""', '1,2,3', '"x",', ',']:
         assert _split(line, ",") == next(csv.reader(io.StringIO(line), strict=True))
 
@@ -120,7 +120,7 @@ def _expected_ratings(folder):
 
 
 @pytest.mark.parametrize("which", ["sf001", "odd_dir"])
-def test_sales_ingest_matches_reference_parser(spark, request, which):
+def test_sales_ingest_matches_independent_parser(spark, request, which):
     folder = request.getfixturevalue(which)
     got = jobs.sales_csv_ingest(spark, folder).toPandas()
     import pandas as pd
@@ -130,7 +130,7 @@ def test_sales_ingest_matches_reference_parser(spark, request, which):
 
 
 @pytest.mark.parametrize("which", ["sf001", "odd_dir"])
-def test_ratings_ingest_matches_reference_parser(spark, request, which):
+def test_ratings_ingest_matches_independent_parser(spark, request, which):
     folder = request.getfixturevalue(which)
     got = jobs.ratings_csv_ingest(spark, folder).toPandas()
     import pandas as pd

@@ -211,7 +211,5 @@ def read_delivered_files(spark: SparkSession, path: str) -> DataFrame:
     Each file is read whole (``wholetext``) so line numbers are exact; files
     are distributed across tasks, one file per row.
     """
-    files = spark.read.option("wholetext", True).text(path).select(
-        F.input_file_name().alias("path"), "value"
-    )
+    files = spark.read.text(path, wholetext=True).select(F.col("_metadata.file_path").alias("path"), "value")
     return split_file_text(files)

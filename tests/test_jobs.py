@@ -186,3 +186,32 @@ def test_book_recommendation_job_runs_pipeline_on_ingested_ratings(spark, odd_di
     got = jobs.book_recommendation_job(spark, odd_dir)
     assert got.columns == ["seed_isbn", "rank", "isbn", "similarity", "n_pairs", "book_title", "book_author",
                            "publisher", "year_of_publication", "seed_title", "seed_author"]
+
+
+def test_sales_report_command_line_on_delivered_files(spark, tmp_path):
+    from shelfwise.sources.snapshots import read_snapshot
+
+    incoming = tmp_path / "incoming" / "sales"
+    incoming.mkdir(parents=True)
+    # Made-up delivery files: one with a byte-order mark and CRLF line ends.
+    (incoming / "a.csv").write_bytes(
+        "\ufeffRank,Name,Platform,Year,Genre,Publisher,NA_Sales,EU_Sales,JP_Sales,Other_Sales\r\n"
+        "1,Alpha,Wii,2006,Sports,PubA,4.00,3.00,1.00,0.50\r\n"
+        '2,"Beta, The",DS,2008,Puzzle,PubA,1.00,1.00,3.00,0.25\r\n'.encode("utf-8")
+    )
+    (incoming / "b.csv").write_text(
+        "Rank,Name,Platform,Year,Genre,Publisher,NA_Sales,EU_Sales,JP_Sales,Other_Sales\n"
+        "3,Gamma,DS,2008,Racing,PubB,0.50,3.00,0.50,0.25\n"
+        "4,Delta,PS2,N/A,Shooter,PubB,1.00,1.00,0.00,0.10\n"
+        "5,Bad,PS2,2006,Sports,N/A,x,0.10,0.00,0.60\n"
+    )
+    out = str(tmp_path / "out")
+    jobs.main(["sales-report", "--input", str(incoming), "--output", out])
+    winners = {(r.platform, r.genre): (r.best_sales, r.best_region)
+               for r in read_snapshot(spark, out, "best_genre_per_platform").collect()}
+    assert winners == {("DS", "Racing"): (3.0, "EU"), ("DS", "Puzzle"): (3.0, "JP"),
+                       ("PS2", "Shooter"): (1.0, "Na"), ("Wii", "Sports"): (4.0, "Na")}
+    bad = read_snapshot(spark, out, "sales_quarantine").collect()
+    assert [(r.line_no, r.reason) for r in bad] == [(4, "regional figure is not a decimal")]
+    peak = read_snapshot(spark, out, "peak_year_report").collect()
+    assert [(r.year, r.year_sales, r.name) for r in peak] == [("2008", 9.5, "Beta, The")]

@@ -215,3 +215,47 @@ def test_sales_report_command_line_on_delivered_files(spark, tmp_path):
     assert [(r.line_no, r.reason) for r in bad] == [(4, "regional figure is not a decimal")]
     peak = read_snapshot(spark, out, "peak_year_report").collect()
     assert [(r.year, r.year_sales, r.name) for r in peak] == [("2008", 9.5, "Beta, The")]
+
+
+def test_batch_command_lines_write_their_tables(spark, sf0001, tmp_path):
+    from shelfwise.sources.snapshots import read_snapshot
+
+    sims = str(tmp_path / "sims")
+    jobs.main(["similarity-table", "--ratings", f"{sf0001}/book_ratings.parquet", "--output", sims])
+    assert assert_same(read_snapshot(spark, sims, "similarities"), sf0001, RQ.similarities_sql(RQ.IMPUTED_SQL)) > 0
+    jobs.main(["recommendations-batch", "--similarities", sims, "--books", f"{sf0001}/books.parquet", "--output", sims])
+    assert assert_same(read_snapshot(spark, sims, "recommendations_batch"), sf0001,
+                       RP.batch_sql(RQ.similarities_sql(RQ.IMPUTED_SQL))) >= 0
+    model = str(tmp_path / "model")
+    jobs.main(["sales-model", "--sales", f"{sf0001}/game_sales.parquet", "--output", model])
+    metrics = {r.model: r for r in read_snapshot(spark, model, "model_metrics").collect()}
+    chosen = [m for m, r in metrics.items() if r.chosen]
+    assert set(metrics) == {"random_forest", "gbt"} and len(chosen) == 1
+    preds = read_snapshot(spark, model, "model_predictions")
+    assert preds.columns == ["sale_id", "model", "prediction", "global_sales"]
+    assert {r.model for r in preds.select("model").distinct().collect()} == set(chosen)
+
+
+def test_recommend_command_line_on_delivered_files(spark, tmp_path):
+    from shelfwise.sources.snapshots import read_snapshot
+
+    # Made-up rating delivery, readers and catalogue.
+    incoming = tmp_path / "incoming" / "ratings"
+    incoming.mkdir(parents=True)
+    lines = ['"User-ID";"ISBN";"Book-Rating"']
+    for user, scores in {1: {"A": 8, "B": 6}, 2: {"A": 6, "B": 8, "C": 10}, 3: {"A": 10, "B": 0, "C": 9}}.items():
+        lines += [f'"{user}";"{isbn}";"{r}"' for isbn, r in scores.items()]
+    (incoming / "r1.csv").write_text("\n".join(lines) + "\n")
+    readers = spark.createDataFrame([(1, "x", "25"), (2, "y", "NULL"), (3, "z", "33")], "user_id bigint, location string, age string")
+    books = spark.createDataFrame([(b, f"Title {b}", "Au", 2000, "Pub", None, None, None) for b in "ABC"],
+                                  "isbn string, book_title string, book_author string, year_of_publication int, "
+                                  "publisher string, image_url_s string, image_url_m string, image_url_l string")
+    readers.write.parquet(str(tmp_path / "readers.parquet"))
+    books.write.parquet(str(tmp_path / "books.parquet"))
+    out = str(tmp_path / "recs")
+    jobs.main(["recommend", "--input", str(incoming), "--books", str(tmp_path / "books.parquet"),
+               "--readers", str(tmp_path / "readers.parquet"), "--output", out, "A", "0.5", "1", "2"])
+    recs = read_snapshot(spark, out, "recommendations").orderBy("rank").collect()
+    assert [r.isbn for r in recs] and {r.seed_isbn for r in recs} == {"A"}
+    assert [r.rank for r in recs] == list(range(1, len(recs) + 1))
+    assert all(r.seed_title == "Title A" for r in recs)

@@ -53,23 +53,23 @@ SEED_SQL = (
 )
 
 
-def _seed_similarities_sql(ratings_sql: str) -> str:
-    """Rows of the similarity table containing the seed, as seed/neighbour pairs."""
+def _seed_similarities_sql(ratings_sql: str, seeds_sql: str = SEED_SQL) -> str:
+    """Rows of the similarity table containing a seed, as seed/neighbour pairs."""
     return f"""
 SELECT sd.seed_isbn, CASE WHEN s.item_a = sd.seed_isbn THEN s.item_b ELSE s.item_a END AS isbn,
        s.similarity, s.n_pairs
-FROM ({similarities_sql(ratings_sql)}) s JOIN ({SEED_SQL}) sd
+FROM ({similarities_sql(ratings_sql)}) s JOIN ({seeds_sql}) sd
   ON s.item_a = sd.seed_isbn OR s.item_b = sd.seed_isbn
 """
 
 
-def _ranked_sql(ratings_sql: str) -> str:
+def _ranked_sql(ratings_sql: str, seeds_sql: str = SEED_SQL) -> str:
     return f"""
 SELECT seed_isbn,
        CAST(row_number() OVER (PARTITION BY seed_isbn ORDER BY similarity DESC, n_pairs DESC, isbn ASC) AS INTEGER)
          AS rank,
        isbn, similarity, n_pairs
-FROM ({_seed_similarities_sql(ratings_sql)}) n
+FROM ({_seed_similarities_sql(ratings_sql, seeds_sql)}) n
 WHERE similarity >= {MIN_SIMILARITY} AND n_pairs >= {MIN_PAIRS}
 """
 
@@ -334,3 +334,33 @@ FROM b CROSS JOIN c LEFT JOIN e ON e.age_band = b.age_band GROUP BY b.age_band
 
 
 RECOMMENDATION_COVERAGE_SQL = _coverage_sql()
+
+
+# How many of the most positively rated books get recommendations in one run.
+TOP_SEEDS = 10
+
+
+def recommend_top_books(spark: SparkSession, folder: str) -> DataFrame:
+    """Ranked, enriched recommendations for each of the ten most positively rated books.
+
+    Same pipeline as ``recommend_books`` (hashed fill, age band 2, cut 4,
+    0.98 and 10 co-raters) for a table of seeds at once: the seeds' ratings
+    are joined to their raters' other ratings, so the work grows with the
+    seeds' raters rather than with all rating pairs, and each seed's list is
+    ranked on its own.
+    """
+    ratings = _ratings(spark, folder)
+    counts = ratings.where(F.col("book_rating") >= F.lit(DEFAULT_MIN_RATING)).groupBy("isbn").agg(
+        F.count(F.lit(1)).alias("_n")
+    )
+    seeds = counts.orderBy(F.col("_n").desc(), F.col("isbn").asc()).limit(TOP_SEEDS).select(
+        F.col("isbn").alias("seed_isbn")
+    )
+    return recommend(ratings, read_table(spark, folder, "readers"), read_table(spark, folder, "books"), seeds)
+
+
+TOP_SEEDS_SQL = (
+    f"SELECT isbn AS seed_isbn FROM book_ratings WHERE book_rating >= {DEFAULT_MIN_RATING} "
+    f"GROUP BY isbn ORDER BY count(*) DESC, isbn ASC LIMIT {TOP_SEEDS}"
+)
+RECOMMEND_TOP_BOOKS_SQL = _enriched_sql(_ranked_sql(_BAND2_IMPUTED, TOP_SEEDS_SQL), seed_join="INNER")

@@ -24,3 +24,9 @@ def test_publisher_name_variants_matches_sql(spark, request, which):
     folder = request.getfixturevalue(which)
     n = assert_same(SQ.publisher_name_variants(spark, folder), folder, SQ.PUBLISHER_NAME_VARIANTS_SQL)
     assert n >= 0
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd_dir"])
+def test_recommend_top_books_matches_sql(spark, request, which):
+    folder = request.getfixturevalue(which)
+    assert assert_same(RP.recommend_top_books(spark, folder), folder, RP.RECOMMEND_TOP_BOOKS_SQL) > 0

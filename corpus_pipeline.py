@@ -43,7 +43,7 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -
 
 def pack_windows(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Windows of 2048 token ids, a row for each piece of a document."""
-    return packing.pack(docs.select(F.col("doc_id").alias("id"), tokens.token_ids(F.col("text"), end_id=END_ID).alias("ids")))
+    return packing.pack(docs.select(F.col("doc_id").alias("id"), "text"), tokens.Encoder(end_id=END_ID))
 
 
 STAGES = [

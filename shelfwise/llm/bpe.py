@@ -97,9 +97,9 @@ def encode(text: Column, tokenizer_path: str | None = None) -> Column:
     @F.arrow_udf("binary")
     def encoded(texts: pa.Array) -> pa.Array:
         words = byte_pairs(tokenizer).words
-        return pa.array([words.of_text(x.as_py()) for x in texts], pa.binary())
+        return pa.array((words.of_text(x.as_py()) for x in texts), pa.binary(), size=len(texts))
 
-    return encoded(text)
+    return encoded.asNondeterministic()(text)  # so that a use of the ids does not encode again
 
 
 def decode(ids: Column, tokenizer_path: str | None = None) -> Column:
@@ -109,6 +109,6 @@ def decode(ids: Column, tokenizer_path: str | None = None) -> Column:
     @F.arrow_udf("string")
     def decoded(ids: pa.Array) -> pa.Array:
         spell = byte_pairs(tokenizer).decode
-        return pa.array([None if x.as_py() is None else spell(x.as_py()) for x in ids], pa.string())
+        return pa.array((None if x.as_py() is None else spell(x.as_py()) for x in ids), pa.string(), size=len(ids))
 
     return decoded(ids)

@@ -10,11 +10,10 @@ documents can both be put together again.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,32 +21,40 @@ from pyspark.sql import functions as F
 from shelfwise.llm.tables import pinned
 
 
-def _with_running_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total, part = 0, TaskContext.get().partitionId()
-    for batch in batches:
-        length = pc.divide(pc.binary_length(batch["ids"]), 4).cast(pa.int64()).to_numpy(zero_copy_only=False)
-        ends = total + np.cumsum(length)
-        yield pa.RecordBatch.from_arrays(
-            [batch["id"], batch["ids"], pa.array(length), pa.array(ends - length), pa.array(np.full(len(length), part))],
-            ["id", "ids", "tokens", "before", "part"],
-        )
-        total = int(ends[-1]) if len(ends) else total
+#: Documents encoded at a time.
+AT_ONCE = 500
 
 
-def pack(documents: DataFrame, window: int = 2048) -> DataFrame:
-    """Cut ``documents(id, ids)``, ids as four bytes each, into windows of ``window`` ids.
+def pack(documents: DataFrame, encode: Callable[[str | None], bytes], window: int = 2048) -> DataFrame:
+    """Cut the ids of ``documents(id, text)`` into windows of ``window`` ids.
+
+    ``encode`` gives a text's ids, four bytes each (see ``tokens.Encoder``).
 
     Returns one row per piece: ``id``, ``start`` (ids of its document before
     it), ``length``, ``ids``, ``tokens`` (of the whole document),
     ``sequence_id``, ``offset`` (place in that window) and ``continues``
     (whether the document goes on in the next window).  Every id lies in one
-    piece and only the last window can be short.  Documents with null or no
+    piece and only the last window can be short.  Documents without
     ids have no piece; repeated ids of documents are packed as often as they
     occur.
     """
-    staged = documents.select(F.col("id"), F.coalesce("ids", F.lit(b"")).alias("ids"))
-    id_type = staged.schema["id"].dataType.simpleString()
-    staged = pinned(staged.mapInArrow(_with_running_totals, f"id {id_type}, ids binary, tokens long, before long, part long"), "packing")
+
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total, part = 0, TaskContext.get().partitionId()
+        for batch in batches:
+            for begin in range(0, batch.num_rows, AT_ONCE):
+                some = batch.slice(begin, AT_ONCE)
+                ids = [encode(x.as_py()) for x in some["text"]]
+                length = np.array([len(x) // 4 for x in ids], np.int64)
+                before = total + np.cumsum(length) - length
+                total += int(length.sum())
+                yield pa.RecordBatch.from_arrays(
+                    [some["id"], pa.array(ids, pa.binary()), pa.array(length), pa.array(before), pa.array(np.full(len(ids), part))], ["id", "ids", "tokens", "before", "part"]
+                )
+
+    id_type = documents.schema["id"].dataType.simpleString()
+    staged = documents.select("id", "text").mapInArrow(encoded, f"id {id_type}, ids binary, tokens long, before long, part long")
+    staged = pinned(staged, "packing")
     # One row per partition: small enough for one ordered sum and for a broadcast.
     order = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = staged.groupBy("part").agg(F.sum("tokens").alias("n")).select("part", F.coalesce(F.sum("n").over(order), F.lit(0)).alias("first"))

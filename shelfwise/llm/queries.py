@@ -28,8 +28,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of every document lies in windows of 2048 token ids."""
-    documents = read(spark, folder, "documents").select(F.col("doc_id").alias("id"), tokens.token_ids(F.col("text"), end_id=END_ID).alias("ids"))
-    return packing.pack(documents).select(
+    documents = read(spark, folder, "documents").select(F.col("doc_id").alias("id"), "text")
+    return packing.pack(documents, tokens.Encoder(end_id=END_ID)).select(
         F.col("id").alias("doc_id"), "start", "length", F.crc32("ids").alias("ids_crc32"), F.col("tokens").alias("doc_tokens"), "sequence_id", "offset", "continues"
     )
 
@@ -37,7 +37,7 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def document_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Write every document's token ids to compressed files and describe what is read back."""
     path = scratch_path(spark, "token-files")
-    token_files.write_ids(read(spark, folder, "documents"), "doc_id", tokens.token_ids(F.col("text"), end_id=END_ID), path)
+    token_files.write_ids(read(spark, folder, "documents").select(F.col("doc_id").alias("id"), "text"), tokens.Encoder(end_id=END_ID), path)
     return token_files.read_ids(spark, path).select(F.col("id").alias("doc_id"), "start", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
 
 

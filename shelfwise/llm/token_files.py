@@ -10,15 +10,17 @@ between two offsets side by side with one table lookup per id.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 BLOCK_IDS, STRIDE, LONGEST = 1 << 18, 256, 20
+#: Documents encoded or returned at a time.
+AT_ONCE = 500
 BLOCKS = "part long, block long, before long, ids array<long>, tokens array<long>, offsets array<long>, bits binary"
 
 
@@ -94,33 +96,33 @@ def decode(bits: bytes, offsets: np.ndarray, count: int, width: int, table: tupl
     return out.reshape(-1)[:count]
 
 
-def write_ids(documents: DataFrame, id_col: str, ids: Column, path: str) -> None:
-    """Write ``ids`` (four bytes each) of every document to ``path``, in ascending order of ``id_col``.
+def write_ids(documents: DataFrame, encode: Callable[[str | None], bytes], path: str) -> None:
+    """Write the ids of every row of ``documents(id, text)`` to ``path``, in ascending order of ``id``.
 
-    ``ids`` is worked out twice, once to count all ids and once, after the rows
-    are in order, to write them; that costs less than keeping them in between.
-    Null ids count as none.  ``path`` must not exist yet.
+    ``encode`` gives a text's ids, four bytes each (see ``tokens.Encoder``).  It
+    runs twice, once to count all ids and once, after the rows are in order, to
+    write them; that takes less room than keeping them in between.  ``path``
+    must not exist yet.
     """
     spark = documents.sparkSession
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1 << 16, np.int64)
+        total = np.zeros(0, np.int64)
         for batch in batches:
-            for x in batch["ids"]:
-                found = np.bincount(np.frombuffer(x.as_py() or b"", "<u4"))
-                if len(found) > len(total):
-                    total = np.append(total, np.zeros(len(found) - len(total), np.int64))
+            for begin in range(0, batch.num_rows, AT_ONCE):
+                found = np.bincount(np.frombuffer(b"".join(encode(x.as_py()) for x in batch["text"].slice(begin, AT_ONCE)), "<u4"))
+                total, found = (total, found) if len(total) >= len(found) else (found, total)
                 total[: len(found)] += found
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["symbol", "n"])
 
-    counted = documents.select(ids.alias("ids")).mapInArrow(count, "symbol long, n long").groupBy("symbol").agg(F.sum("n").alias("n"))
+    counted = documents.select("text").mapInArrow(count, "symbol long, n long").groupBy("symbol").agg(F.sum("n").alias("n"))
     found = counted.toArrow().sort_by("symbol")  # one row per id of the vocabulary
     symbols, lengths = found["symbol"].to_numpy(), code_lengths(found["n"].to_numpy())
     spark.createDataFrame(pa.table({"symbol": pa.array(symbols, pa.int64()), "bits": pa.array(lengths, pa.int64())})).coalesce(1).write.parquet(f"{path}/code")
     code = Code(symbols, lengths)
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, block, before = TaskContext.get().partitionId(), 0, 0
         held: list[np.ndarray] = []
         names: list[int] = []
@@ -134,9 +136,9 @@ def write_ids(documents: DataFrame, id_col: str, ids: Column, path: str) -> None
         schema = pa.schema([(k, pa.int64()) for k in ("part", "block", "before")] + [(k, pa.list_(pa.int64())) for k in ("ids", "tokens", "offsets")] + [("bits", pa.binary())])
         size = 0
         for batch in batches:
-            for name, x in zip(batch["id"].to_pylist(), batch["ids"]):
+            for name, x in zip(batch["id"].to_pylist(), batch["text"]):
                 names.append(name)
-                held.append(np.frombuffer(x.as_py() or b"", "<u4"))
+                held.append(np.frombuffer(encode(x.as_py()), "<u4"))
                 size += len(held[-1])
                 if size >= BLOCK_IDS:
                     yield written()
@@ -144,8 +146,8 @@ def write_ids(documents: DataFrame, id_col: str, ids: Column, path: str) -> None
         if names:
             yield written()
 
-    ordered = documents.repartitionByRange(id_col).sortWithinPartitions(id_col).select(F.col(id_col).cast("long").alias("id"), ids.alias("ids"))
-    ordered.mapInArrow(encode, BLOCKS).write.option("compression", "none").parquet(f"{path}/blocks")
+    ordered = documents.select(F.col("id").cast("long").alias("id"), "text").repartitionByRange("id").sortWithinPartitions("id")
+    ordered.mapInArrow(pack_blocks, BLOCKS).write.option("compression", "none").parquet(f"{path}/blocks")
 
 
 def read_ids(spark: SparkSession, path: str) -> DataFrame:

@@ -11,30 +11,44 @@ import os
 import re
 from collections.abc import Callable
 from functools import lru_cache
+from unicodedata import is_normalized
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
-#: Words whose ids a worker remembers, and the longest word worth remembering.
+#: Words whose ids a worker remembers, twice as many at most, and the longest word worth remembering.
 REMEMBERED_WORDS, REMEMBERED_LENGTH = 400_000, 64
 #: Python's split() also parts words at these four separators; tokenizers keep them as text.
-NOT_SPACE = re.compile("[\x1c-\x1f]")
+NOT_SPACE = "\x1c\x1d\x1e\x1f"
 SPACE = re.compile(r"[^\S\x1c-\x1f]+")
+CLOSING = frozenset(",.!?;:")
+#: What must not be lower-cased ahead of the tokenizer: its special tokens, and a sigma that could end a word.
+SPECIAL = ("<|", "Σ")
 
 
 class WordIds(dict):
-    """The ids of each word as bytes, worked out when a word is first asked for."""
+    """The ids of each word as bytes, worked out when a word is first asked for.
+
+    Words that were not asked for lately are forgotten: once enough new ones
+    have come in, all are set aside, and only those asked for again come back.
+    """
 
     def __init__(self, encode: Callable[[str], list[int]]) -> None:
         super().__init__()
-        self.encode = encode
+        self.encode, self.aside = encode, {}
+        # Whether a closing mark makes no difference to the tokens of the word before it.
+        self.apart = encode("ab,") == encode("ab") + encode(",")
+        # Whether upper case makes no difference at all.
+        self.lower = encode("AB") == encode("ab")
 
     def __missing__(self, word: str) -> bytes:
-        ids = np.array(self.encode(word), "<u4").tobytes()
+        ids = self.aside.get(word)
+        if ids is None and self.apart and word[-1] in CLOSING and word[:-1].isalpha():
+            ids = self[word[:-1]] + self[word[-1]]
+        elif ids is None:
+            ids = np.array(self.encode(word), "<u4").tobytes()
         if len(word) <= REMEMBERED_LENGTH:
             if len(self) >= REMEMBERED_WORDS:
+                self.aside = dict(self)
                 self.clear()
             self[word] = ids
         return ids
@@ -42,7 +56,11 @@ class WordIds(dict):
     def of_text(self, text: str | None) -> bytes:
         """Ids of a whole text; no token crosses white space, so words can be encoded one by one."""
         text = text or ""
-        words = SPACE.split(text) if NOT_SPACE.search(text) else text.split()
+        if self.lower and not any(x in text for x in SPECIAL):
+            # Fewer different words; letters whose lower case depends on their neighbours stay as they are.
+            lower = text.lower()
+            text = lower if text.isascii() or is_normalized("NFC", text) and is_normalized("NFC", lower) else text
+        words = filter(None, SPACE.split(text)) if any(x in text for x in NOT_SPACE) else text.split()
         return b"".join(map(self.__getitem__, words))
 
 
@@ -65,20 +83,28 @@ def library_ids(tokenizer: str) -> WordIds:
     loaded = Tokenizer.from_str(tokenizer)
     loaded.no_truncation()
     loaded.no_padding()
-    return WordIds(lambda word: loaded.encode(word, add_special_tokens=False).ids)
+    model, whole = loaded.model, loaded.pre_tokenizer.pre_tokenize_str("ab") == [("ab", (0, 2))]
+
+    def encode(word: str) -> list[int]:
+        # A lower-case ASCII word is its own normal form and one piece, so the model can have it at once.
+        if whole and word.isascii() and word.isalpha() and word.islower():
+            return [token.id for token in model.tokenize(word)]
+        return loaded.encode(word, add_special_tokens=False).ids
+
+    return WordIds(encode)
 
 
-def token_ids(text: Column, tokenizer_path: str | None = None, end_id: int | None = None) -> Column:
-    """The ids of ``text`` as little-endian unsigned 32-bit integers, then ``end_id`` if given.
+class Encoder:
+    """Turns a whole text into its ids, then ``end_id`` if given; a null text counts as empty.
 
-    A null text counts as an empty one.  The tokenizer must be one whose tokens
-    never cross white space and that drops the white space itself.
+    The tokenizer must be one whose tokens never cross white space and that
+    drops the white space itself.  The file is read once, where the encoder is
+    made, and travels to the tasks with it.
     """
-    tokenizer, end = tokenizer_json(tokenizer_path), b"" if end_id is None else np.array([end_id], "<u4").tobytes()
 
-    @F.arrow_udf("binary")
-    def encode(texts: pa.Array) -> pa.Array:
-        words = library_ids(tokenizer)
-        return pa.array([words.of_text(x.as_py()) + end for x in texts], pa.binary())
+    def __init__(self, tokenizer_path: str | None = None, end_id: int | None = None) -> None:
+        self.tokenizer = tokenizer_json(tokenizer_path)
+        self.end = b"" if end_id is None else np.array([end_id], "<u4").tobytes()
 
-    return encode(text)
+    def __call__(self, text: str | None) -> bytes:
+        return library_ids(self.tokenizer).of_text(text) + self.end

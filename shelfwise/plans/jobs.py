@@ -264,6 +264,7 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("min_similarity", nargs="?", type=float, default=MIN_SIMILARITY)
     p.add_argument("min_pairs", nargs="?", type=int, default=MIN_PAIRS)
     p.add_argument("age_band", nargs="?", type=int, default=DEFAULT_AGE_BAND)
+    p.add_argument("--min-rating", type=int, default=DEFAULT_MIN_RATING, help="lowest rating that counts as positive")
     p = sub.add_parser("similarity-table")
     p.add_argument("--ratings", required=True)
     p.add_argument("--output", required=True)
@@ -290,8 +291,10 @@ def main(argv: list[str] | None = None) -> None:
             args.min_similarity,
             args.min_pairs,
             args.age_band,
+            args.min_rating,
         )
-        spark.read.parquet(paths["recommendations"]).orderBy("rank").show(truncate=False)
+        found = spark.read.parquet(paths["recommendations"]).orderBy("rank")
+        found.show(max(found.count(), 1), truncate=False)
     elif args.job == "similarity-table":
         paths = {"similarities": run_similarity_table(spark, spark.read.parquet(args.ratings), args.output)}
     elif args.job == "recommendations-batch":

@@ -13,16 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.plans.ratings import hashed_fill_sql, similarities_sql
 from shelfwise.session import scratch_path
-from shelfwise.sources.tables import read_table
+from shelfwise.sources.tables import read_table, table_path
 from shelfwise.streaming import events as EV
 
 # The moment ``ratings_as_of`` reconstructs by default.
 AS_OF = "2026-02-15T00:00:00Z"
-EVENTS_GLOB = "rating_events.parquet"
 
 
 def _stream(spark: SparkSession, folder: str) -> DataFrame:
-    return EV.event_stream(spark, folder, glob=EVENTS_GLOB)
+    return EV.event_stream(spark, table_path(folder, "rating_events"))
 
 
 def _events(spark: SparkSession, folder: str) -> DataFrame:

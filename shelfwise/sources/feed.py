@@ -20,7 +20,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 # The Unicode byte-order mark some exporters put before the first line.
@@ -60,20 +60,20 @@ RATINGS_HEADER = ("User-ID", "ISBN", "Book-Rating")
 SALES_PREFIX = "incoming/sales/"
 RATINGS_PREFIX = "incoming/ratings/"
 
-_DIGITS = r"^[0-9]+$"
-_PLAIN_DECIMAL = r"^[0-9]+(\.[0-9]+)?$"
+_DIGITS = r"^[0-9]+\z"
+_PLAIN_DECIMAL = r"^[0-9]+(\.[0-9]+)?\z"
 
 
 def _field_pattern(sep: str) -> str:
-    s = re.escape(sep)
-    return rf'"(?:[^"]|"")*"|[^{s}"]*'
+    # Possessive repeats: a field of any length is matched without a stack of choices to go back to.
+    return rf'"(?:[^"]++|"")*+"|[^{re.escape(sep)}"]*+'
 
 
 def tokenize(lines: DataFrame, sep: str) -> DataFrame:
     """Add ``text`` (cleaned line), ``blank``, ``well_formed`` and ``fields`` (unquoted) columns."""
     field = _field_pattern(sep)
     s = re.escape(sep)
-    grammar = rf"^(?:{field})(?:{s}(?:{field}))*$"
+    grammar = rf"^(?:{field})(?:{s}(?:{field}))*+\z"
     no_bom = F.when(F.col("line").startswith(BOM), F.expr("substring(line, 2)")).otherwise(F.col("line"))
     staged = lines.withColumn("_nobom", no_bom)
     text = F.when(F.col("_nobom").endswith("\r"), F.expr("substring(_nobom, 1, length(_nobom) - 1)")).otherwise(
@@ -111,23 +111,25 @@ def _quarantine(rows: DataFrame, reason: Column) -> DataFrame:
 def parse_sales_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Typed sales rows and quarantined lines from sales delivery lines.
 
-    Headers bind fields to columns by name (ignoring case); a file's first
-    header decides its column order, and a file without one uses the
-    standard order.  A data line is valid with exactly 10 fields, balanced
+    Headers bind fields to columns by name (ignoring case).  The nearest
+    header above a line decides its column order, the file's first header
+    that of lines above it; a file without one uses the standard order.  A data line is valid with exactly 10 fields, balanced
     quotes, a Rank of decimal digits and figures that are empty or plain
     decimals.  Empty fields are null; text is kept as delivered.
     """
     tok = tokenize(lines, ",")
     is_header = F.col("well_formed") & _header_match(F.col("fields"), SALES_HEADER)
     tok = tok.withColumn("is_header", is_header)
-    headers = (
-        tok.where("is_header")
-        .groupBy("file_name")
-        .agg(F.min_by(F.transform("fields", lambda f: F.lower(f)), F.col("line_no")).alias("_hdr"))
-    )
+    # Of a file's headers, only those that change the order matter.
+    above = F.lag("names").over(Window.partitionBy("file_name").orderBy("line_no"))
+    headers = tok.where("is_header").select("file_name", "line_no", F.transform("fields", lambda f: F.lower(f)).alias("names"))
+    headers = headers.withColumn("above", above).where(~F.col("names").eqNullSafe(F.col("above")))
+    headers = headers.groupBy("file_name").agg(F.array_sort(F.collect_list(F.struct("line_no", "names"))).alias("_headers"))
     standard = F.array(*[F.lit(n.lower()) for n in SALES_HEADER])
     data = tok.where(~F.col("blank") & ~F.col("is_header")).join(headers, "file_name", "left")
-    hdr = F.coalesce(F.col("_hdr"), standard)
+    nearest = F.get(F.filter("_headers", lambda h: h["line_no"] < F.col("line_no")), F.size(F.filter("_headers", lambda h: h["line_no"] < F.col("line_no"))) - 1)
+    data = data.withColumn("_header", F.coalesce(nearest["names"], F.get("_headers", F.lit(0))["names"], standard))
+    hdr = F.col("_header")
 
     def field(name: str) -> Column:
         pos = F.array_position(hdr, F.lit(name))

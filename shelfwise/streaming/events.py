@@ -51,16 +51,16 @@ WINDOW = "1 hour"
 # --- sources and runners ----------------------------------------------------------
 
 
-def event_stream(
-    spark: SparkSession, folder: str, glob: str | None = None, max_files_per_trigger: int | None = None
-) -> DataFrame:
-    """The rating-change feed under ``folder`` as a streaming DataFrame with the feed schema."""
+def event_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The rating-change feed at ``path`` (a folder of part files, or one file) as a streaming DataFrame."""
     reader = spark.readStream.schema(RATING_EVENTS)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(folder)
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if found.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).getFileStatus(found).isFile():
+        # A stream reads folders only: read the file's own folder, and there just this file.
+        return reader.option("pathGlobFilter", found.getName()).parquet(found.getParent().toString())
+    return reader.parquet(path)
 
 
 def dedupe_events(events: DataFrame, delay: str = REDELIVERY_DELAY) -> DataFrame:
@@ -214,9 +214,10 @@ def deduplicated(events: DataFrame) -> DataFrame:
 
 def late_events(events: DataFrame, limit_seconds: int = ON_TIME_SECONDS) -> DataFrame:
     """Events that arrived more than ``limit_seconds`` after they happened, with their lateness."""
-    late = dedupe_events(events).withColumn("lateness_seconds", lateness_seconds())
     over = (F.unix_micros("arrival_time") - F.unix_micros("event_time")) > F.lit(limit_seconds * 1_000_000)
-    return late.where(over).select(*RATING_EVENTS.fieldNames(), "lateness_seconds")
+    # Filtered first, so that only the ids of late events are remembered.
+    late = dedupe_events(events.where(over)).withColumn("lateness_seconds", lateness_seconds())
+    return late.select(*RATING_EVENTS.fieldNames(), "lateness_seconds")
 
 
 def on_time(events: DataFrame, limit_seconds: int = ON_TIME_SECONDS) -> DataFrame:
@@ -306,7 +307,8 @@ def merged_ratings(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
 
 def ratings_as_of(events: DataFrame, as_of: str) -> DataFrame:
     """Each (user, isbn)'s rating as known at ``as_of`` (events that had arrived by then)."""
-    seen = dedupe_events(events).where(F.col("arrival_time") <= F.to_timestamp(F.lit(as_of)))
+    # Redelivered copies need no extra step: the latest event is the same with or without them.
+    seen = events.where(F.col("arrival_time") <= F.to_timestamp(F.lit(as_of)))
     latest = _latest(seen)
     return latest.where(F.col("book_rating").isNotNull()).select(*KEY, "book_rating", "event_id", "event_time")
 

@@ -15,15 +15,10 @@ def spark():
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.driver.memory", "8g")
         .config("spark.sql.adaptive.enabled", "true")
+        .config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="shelfwise-ckpt-", dir="/tmp"))
     )
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    # The library reads its shared scratch folder from the session; tests set
-    # one only when the environment has not.
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="shelfwise-ckpt-", dir="/tmp")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
     yield session
     session.stop()
 

@@ -20,14 +20,7 @@ import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shelfwise.llm.tokens import WordIds, tokenizer_json
-
-
-def byte_letters() -> list[str]:
-    """The printable letter that stands for each byte: itself if printable, else the next free one from 256 on."""
-    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
-    spare = iter(range(256, 512))
-    return [chr(b if b in printable else next(spare)) for b in range(256)]
+from shelfwise.llm.tokens import WordIds, byte_letters, tokenizer_json
 
 
 class BytePairs:

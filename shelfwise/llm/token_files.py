@@ -18,9 +18,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shelfwise.llm.tables import pinned
+
 BLOCK_IDS, STRIDE, LONGEST = 1 << 18, 256, 20
-#: Documents encoded or returned at a time.
-AT_ONCE = 500
+#: Blocks before and after compression.
+PLAIN = pa.schema([(k, pa.int64()) for k in ("part", "block", "before")] + [(k, pa.list_(pa.int64())) for k in ("ids", "tokens")] + [("plain", pa.binary())])
 BLOCKS = "part long, block long, before long, ids array<long>, tokens array<long>, offsets array<long>, bits binary"
 
 
@@ -99,55 +101,68 @@ def decode(bits: bytes, offsets: np.ndarray, count: int, width: int, table: tupl
 def write_ids(documents: DataFrame, encode: Callable[[str | None], bytes], path: str) -> None:
     """Write the ids of every row of ``documents(id, text)`` to ``path``, in ascending order of ``id``.
 
-    ``encode`` gives a text's ids, four bytes each (see ``tokens.Encoder``).  It
-    runs twice, once to count all ids and once, after the rows are in order, to
-    write them; that takes less room than keeping them in between.  ``path``
-    must not exist yet.
+    ``encode`` gives a text's ids, four bytes each (see ``tokens.Encoder``), and
+    runs once per text: the blocks are first written plain, which also fixes
+    their order, then counted and compressed where they are.  ``path`` must not
+    exist yet.
     """
     spark = documents.sparkSession
 
+    def plain_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, block, before, size = TaskContext.get().partitionId(), 0, 0, 0
+        held: list[bytes] = []
+        names: list[int] = []
+
+        def written() -> pa.RecordBatch:
+            every = np.frombuffer(b"".join(held), "<u4")
+            # As few bytes for each id as the largest needs.
+            plain = every.astype(np.min_scalar_type(every.max(initial=0))).tobytes()
+            row = {"part": part, "block": block, "before": before, "ids": names, "tokens": [len(x) // 4 for x in held], "plain": plain}
+            return pa.RecordBatch.from_pylist([row], schema=PLAIN)
+
+        for batch in batches:
+            for name, x in zip(batch["id"].to_pylist(), batch["text"]):
+                names.append(name)
+                held.append(encode(x.as_py()))
+                size += len(held[-1]) // 4
+                if size >= BLOCK_IDS:
+                    yield written()
+                    block, before, size, held, names = block + 1, before + size, 0, [], []
+        if names:
+            yield written()
+
+    ordered = documents.select(F.col("id").cast("long").alias("id"), "text").repartitionByRange("id").sortWithinPartitions("id")
+    blocks = pinned(ordered.mapInArrow(plain_blocks, "part long, block long, before long, ids array<long>, tokens array<long>, plain binary"), "plain-blocks")
+
+    def ids_of(plain: pa.Scalar, tokens: pa.Scalar) -> np.ndarray:
+        raw, n = plain.as_py(), int(tokens.values.to_numpy().sum())
+        return np.frombuffer(raw, f"<u{len(raw) // max(n, 1) or 1}")
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
         for batch in batches:
-            for begin in range(0, batch.num_rows, AT_ONCE):
-                found = np.bincount(np.frombuffer(b"".join(encode(x.as_py()) for x in batch["text"].slice(begin, AT_ONCE)), "<u4"))
+            for plain, tokens in zip(batch["plain"], batch["tokens"]):
+                found = np.bincount(ids_of(plain, tokens))
                 total, found = (total, found) if len(total) >= len(found) else (found, total)
                 total[: len(found)] += found
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["symbol", "n"])
 
-    counted = documents.select("text").mapInArrow(count, "symbol long, n long").groupBy("symbol").agg(F.sum("n").alias("n"))
+    counted = blocks.select("plain", "tokens").mapInArrow(count, "symbol long, n long").groupBy("symbol").agg(F.sum("n").alias("n"))
     found = counted.toArrow().sort_by("symbol")  # one row per id of the vocabulary
     symbols, lengths = found["symbol"].to_numpy(), code_lengths(found["n"].to_numpy())
     spark.createDataFrame(pa.table({"symbol": pa.array(symbols, pa.int64()), "bits": pa.array(lengths, pa.int64())})).coalesce(1).write.parquet(f"{path}/code")
     code = Code(symbols, lengths)
 
-    def pack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, block, before = TaskContext.get().partitionId(), 0, 0
-        held: list[np.ndarray] = []
-        names: list[int] = []
-
-        def written() -> pa.RecordBatch:
-            every = np.concatenate(held)
-            bits, offsets = code.encode(every) if len(every) else (b"", np.zeros(0, np.int64))
-            row = {"part": part, "block": block, "before": before, "ids": names, "tokens": [len(x) for x in held], "offsets": offsets.tolist(), "bits": bits}
-            return pa.RecordBatch.from_pylist([row], schema=schema)
-
-        schema = pa.schema([(k, pa.int64()) for k in ("part", "block", "before")] + [(k, pa.list_(pa.int64())) for k in ("ids", "tokens", "offsets")] + [("bits", pa.binary())])
-        size = 0
+    def compressed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for name, x in zip(batch["id"].to_pylist(), batch["text"]):
-                names.append(name)
-                held.append(np.frombuffer(encode(x.as_py()), "<u4"))
-                size += len(held[-1])
-                if size >= BLOCK_IDS:
-                    yield written()
-                    block, before, size, held, names = block + 1, before + size, 0, [], []
-        if names:
-            yield written()
+            for row in range(batch.num_rows):
+                every = ids_of(batch["plain"][row], batch["tokens"][row])
+                bits, offsets = code.encode(every) if len(every) else (b"", np.zeros(0, np.int64))
+                same = [batch[k].slice(row, 1) for k in ("part", "block", "before", "ids", "tokens")]
+                yield pa.RecordBatch.from_arrays([*same, pa.array([offsets], pa.list_(pa.int64())), pa.array([bits], pa.binary())], [*PLAIN.names[:5], "offsets", "bits"])
 
-    ordered = documents.select(F.col("id").cast("long").alias("id"), "text").repartitionByRange("id").sortWithinPartitions("id")
-    ordered.mapInArrow(pack_blocks, BLOCKS).write.option("compression", "none").parquet(f"{path}/blocks")
+    blocks.mapInArrow(compressed, BLOCKS).write.option("compression", "none").parquet(f"{path}/blocks")
 
 
 def read_ids(spark: SparkSession, path: str) -> DataFrame:

@@ -11,12 +11,13 @@ import os
 import re
 from collections.abc import Callable
 from functools import lru_cache
+from struct import pack
 from unicodedata import is_normalized
 
 import numpy as np
 
 #: Words whose ids a worker remembers, twice as many at most, and the longest word worth remembering.
-REMEMBERED_WORDS, REMEMBERED_LENGTH = 400_000, 64
+REMEMBERED_WORDS, REMEMBERED_LENGTH = 600_000, 64
 #: Python's split() also parts words at these four separators; tokenizers keep them as text.
 NOT_SPACE = "\x1c\x1d\x1e\x1f"
 SPACE = re.compile(r"[^\S\x1c-\x1f]+")
@@ -25,6 +26,13 @@ CLOSING = frozenset(",.!?;:")
 SPECIAL = ("<|", "Σ")
 
 
+def byte_letters() -> list[str]:
+    """The printable letter that stands for each byte: itself if printable, else the next free one from 256 on."""
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    spare = iter(range(256, 512))
+    return [chr(b if b in printable else next(spare)) for b in range(256)]
+
+
 class WordIds(dict):
     """The ids of each word as bytes, worked out when a word is first asked for.
 
@@ -45,7 +53,8 @@ class WordIds(dict):
         if ids is None and self.apart and word[-1] in CLOSING and word[:-1].isalpha():
             ids = self[word[:-1]] + self[word[-1]]
         elif ids is None:
-            ids = np.array(self.encode(word), "<u4").tobytes()
+            found = self.encode(word)
+            ids = pack(f"<{len(found)}I", *found)
         if len(word) <= REMEMBERED_LENGTH:
             if len(self) >= REMEMBERED_WORDS:
                 self.aside = dict(self)
@@ -83,12 +92,17 @@ def library_ids(tokenizer: str) -> WordIds:
     loaded = Tokenizer.from_str(tokenizer)
     loaded.no_truncation()
     loaded.no_padding()
-    model, whole = loaded.model, loaded.pre_tokenizer.pre_tokenize_str("ab") == [("ab", (0, 2))]
+    model, letters = loaded.model, dict(enumerate(byte_letters()))
+    spelled = lambda word: word.encode().decode("latin-1").translate(letters)
+    whole = loaded.pre_tokenizer.pre_tokenize_str("abé") == [(spelled("abé"), (0, 3))]
 
     def encode(word: str) -> list[int]:
-        # A lower-case ASCII word is its own normal form and one piece, so the model can have it at once.
-        if whole and word.isascii() and word.isalpha() and word.islower():
-            return [token.id for token in model.tokenize(word)]
+        # A lower-case word of Latin, Greek or Cyrillic letters is one piece, so the model can have it at once.
+        if whole and word.isalpha() and word == word.lower():
+            if word.isascii():
+                return [token.id for token in model.tokenize(word)]
+            if max(word) < "\u0530" and is_normalized("NFC", word):
+                return [token.id for token in model.tokenize(spelled(word))]
         return loaded.encode(word, add_special_tokens=False).ids
 
     return WordIds(encode)

@@ -30,6 +30,8 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -149,6 +151,9 @@ def write_batch(df: DataFrame, log: str, batch_id: int, partition_by: list[str]
     through, _ = _live(spark, log)
     if batch_id in _committed_batches(spark, log) or (through is not None and batch_id <= through):
         return
+    if partition_by:
+        # Rows of a folder come together, so that not every task writes a file into each; large folders are split.
+        df = df.hint("rebalance", *[F.col(c) for c in partition_by])
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -484,10 +489,11 @@ class SimilarityRefresh:
     def handle(self, touched: DataFrame, batch_id: int) -> None:
         before, after = self.merge.before_after(touched.select("user_id").distinct(), touched)
         delta = self._moments(before, -1).unionByName(self._moments(after, 1))
-        summed = delta.groupBy("item_a", "item_b").agg(
-            *[F.sum(c).alias(c) for c in ("sum_xy", "sum_xx", "sum_yy", "n_pairs")]
-        )
-        write_batch(summed, self.log, batch_id)
+        sums = ("sum_xy", "sum_xx", "sum_yy", "n_pairs")
+        summed = delta.groupBy("item_a", "item_b").agg(*[F.sum(c).alias(c) for c in sums])
+        # Most pairs of a touched user have not changed.
+        changed = reduce(or_, [F.col(c) != 0 for c in sums])
+        write_batch(summed.where(changed), self.log, batch_id)
 
     def compact(self) -> None:
         """Fold the delta log into one folder of per-pair sums; pairs with no co-rater left drop out."""

@@ -22,8 +22,10 @@ replicated at all.  The per-user row count comes from a partial-aggregated
 ``groupBy``; Spark's adaptive execution broadcasts it when it is small and
 splits skewed partitions of the join back otherwise.
 
-The per-pair sums are integers (exact), partial-aggregated before the
-shuffle on ``(item_a, item_b)``.
+Similarities pair books, not ratings: ``rated_books`` first reduces a user's
+repeated ratings of one book to a count and two sums, from which the sums over
+all pairs follow.  The per-pair sums are integers (exact), partial-aggregated
+before the shuffle on ``(item_a, item_b)``.
 """
 
 from __future__ import annotations
@@ -49,6 +51,26 @@ def _blocked(ratings: DataFrame, item: str, block_rows: int, users: list[str]) -
     )
 
 
+def _pairs_of_users(rows: DataFrame, users: list[str], values: list[str], block_rows: int | None) -> DataFrame:
+    """Every pair of one user's rows with ``item_a < item_b``, with both rows' ``values`` (suffixes ``_a`` and ``_b``)."""
+
+    def side(suffix: str) -> list[Column]:
+        return [F.col(c).alias(f"{c}_{suffix}") for c in ("item", *values)]
+
+    if block_rows is None:
+        joined = rows.select(*users, *side("a")).join(rows.select(*users, *side("b")), users)
+    else:
+        blk = _blocked(rows, "item", block_rows, users)
+        every_block = F.explode(F.sequence(F.lit(0), F.col("_nb") - 1))
+        # Left rows go to every (own block, any block) cell, right rows to every
+        # (any block, own block) cell; each cell pairs one block with another.
+        a = blk.select(*users, F.col("_blk").alias("_ba"), every_block.alias("_bb"), *side("a"))
+        b = blk.select(*users, every_block.alias("_ba"), F.col("_blk").alias("_bb"), *side("b"))
+        joined = a.join(b, [*users, "_ba", "_bb"])
+    both = [f"{c}_{suffix}" for c in values for suffix in "ab"]
+    return joined.where(F.col("item_a") < F.col("item_b")).select(*users, "item_a", "item_b", *both)
+
+
 def co_rating_pairs(
     ratings: DataFrame,
     item: str = "isbn",
@@ -64,34 +86,8 @@ def co_rating_pairs(
     ones).  ``block_rows=None`` uses a plain self-join.
     """
     users = [*keys, "user_id"]
-    base = ratings.select(*users, F.col(item).alias("_item"), F.col(rating).alias("_r"))
-    if block_rows is None:
-        a = base.select(*users, F.col("_item").alias("item_a"), F.col("_r").alias("rating_a"))
-        b = base.select(*users, F.col("_item").alias("item_b"), F.col("_r").alias("rating_b"))
-        joined = a.join(b, users)
-    else:
-        blk = _blocked(base, "_item", block_rows, users)
-        every_block = F.explode(F.sequence(F.lit(0), F.col("_nb") - 1))
-        # Left rows go to every (own block, any block) cell, right rows to every
-        # (any block, own block) cell; each cell pairs one block with another.
-        a = blk.select(
-            *users,
-            F.col("_blk").alias("_ba"),
-            every_block.alias("_bb"),
-            F.col("_item").alias("item_a"),
-            F.col("_r").alias("rating_a"),
-        )
-        b = blk.select(
-            *users,
-            every_block.alias("_ba"),
-            F.col("_blk").alias("_bb"),
-            F.col("_item").alias("item_b"),
-            F.col("_r").alias("rating_b"),
-        )
-        joined = a.join(b, [*users, "_ba", "_bb"])
-    return joined.where(F.col("item_a") < F.col("item_b")).select(
-        *users, "item_a", "item_b", "rating_a", "rating_b"
-    )
+    base = ratings.select(*users, F.col(item).alias("item"), F.col(rating).alias("rating"))
+    return _pairs_of_users(base, users, ["rating"], block_rows)
 
 
 def pair_moments(pairs: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -127,6 +123,39 @@ def similarities_from_moments(moments: DataFrame, keys: Sequence[str] = ()) -> D
     )
 
 
+def rated_books(ratings: DataFrame, users: list[str], item: str = "isbn", rating: str = "book_rating") -> DataFrame:
+    """One row per user and book: how often it was rated (``n``), the sum of the ratings and of their squares.
+
+    Repeated ratings pair again, and the sums over all those pairs follow from
+    these three figures, so many copies of one rating cost no more than one.
+    """
+    r = F.col(rating).cast("bigint")
+    return ratings.groupBy(*users, F.col(item).alias("item")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum(r).alias("sum"), F.sum(r * r).alias("squares")
+    )
+
+
+def _moments(n_a: str, sum_a: str, squares_a: str, n_b: str, sum_b: str, squares_b: str) -> list[Column]:
+    """The aggregates of ``pair_moments`` from the ``rated_books`` figures of both books."""
+    return [
+        F.sum(F.col(sum_a) * F.col(sum_b)).alias("sum_xy"),
+        F.sum(F.col(squares_a) * F.col(n_b)).alias("sum_xx"),
+        F.sum(F.col(n_a) * F.col(squares_b)).alias("sum_yy"),
+        F.sum(F.col(n_a) * F.col(n_b)).alias("n_pairs"),
+    ]
+
+
+def with_enough_pairs(rated: DataFrame, users: list[str], min_pairs: int, keys: Sequence[str] = ()) -> DataFrame:
+    """``rated`` without the books that cannot have ``min_pairs`` co-ratings with any other book.
+
+    With another book, a rater adds at most their ratings of this one times
+    their ratings of the book they rated most often.
+    """
+    most = rated.groupBy(*users).agg(F.max("n").alias("_most"))
+    bound = rated.join(most, users).groupBy(*keys, "item").agg(F.sum(F.col("n") * F.col("_most")).alias("_bound"))
+    return rated.join(bound.where(F.col("_bound") >= F.lit(min_pairs)).drop("_bound"), [*keys, "item"], "left_semi")
+
+
 def item_similarities(
     ratings: DataFrame,
     min_rating: int = 4,
@@ -134,15 +163,28 @@ def item_similarities(
     rating: str = "book_rating",
     block_rows: int | None = BLOCK_ROWS,
     keys: Sequence[str] = (),
+    min_pairs: int = 1,
 ) -> DataFrame:
     """The similarity table ``*keys, item_a, item_b, similarity, n_pairs`` over positive ratings.
 
     With ``keys`` (e.g. an age band) one pass computes a separate table per
-    key value.
+    key value.  Only pairs of books with at least ``min_pairs`` co-ratings are
+    returned; books that cannot reach it are left out before pairing.
     """
-    kept = ratings.where(F.col(rating) >= F.lit(min_rating))
-    pairs = co_rating_pairs(kept, item, rating, block_rows, keys)
-    return similarities_from_moments(pair_moments(pairs, keys), keys)
+    users = [*keys, "user_id"]
+    rated = rated_books(ratings.where(F.col(rating) >= F.lit(min_rating)), users, item, rating)
+    if min_pairs > 1:
+        rated = with_enough_pairs(rated, users, min_pairs, keys)
+    pairs = _pairs_of_users(rated, users, ["n", "sum", "squares"], block_rows)
+    moments = pairs.groupBy(*keys, "item_a", "item_b").agg(*_moments("n_a", "sum_a", "squares_a", "n_b", "sum_b", "squares_b"))
+    return similarities_from_moments(moments.where(F.col("n_pairs") >= F.lit(min_pairs)), keys)
+
+
+def ratings_of_co_raters(ratings: DataFrame, seeds: DataFrame, item: str = "isbn") -> DataFrame:
+    """All ratings of the users who rated a seed book; nobody else's matter for the seeds' similarities."""
+    wanted = seeds.select(F.col("seed_isbn").alias(item)).distinct()
+    raters = ratings.join(wanted, item, "left_semi").select("user_id").distinct()
+    return ratings.join(raters, "user_id", "left_semi")
 
 
 def seed_similarities(
@@ -163,20 +205,14 @@ def seed_similarities(
     ``co_rating_pairs``.
     """
     users = [*keys, "user_id"]
-    kept = ratings.where(F.col(rating) >= F.lit(min_rating)).select(
-        *users, F.col(item).alias("_item"), F.col(rating).cast("bigint").alias("_r")
+    rated = rated_books(ratings.where(F.col(rating) >= F.lit(min_rating)), users, item, rating)
+    seed_ids = seeds.select(F.col("seed_isbn").alias("item")).distinct()
+    seed_rows = rated.join(seed_ids, "item", "left_semi").select(
+        *users, F.col("item").alias("seed_isbn"), *[F.col(c).alias(f"seed_{c}") for c in ("n", "sum", "squares")]
     )
-    seed_ids = seeds.select(F.col("seed_isbn").alias("_item")).distinct()
-    seed_rows = kept.join(seed_ids, "_item", "left_semi").select(
-        *users, F.col("_item").alias("seed_isbn"), F.col("_r").alias("_x")
-    )
-    others = kept.select(*users, F.col("_item").alias("isbn"), F.col("_r").alias("_y"))
-    pairs = seed_rows.join(others, users).where(F.col("isbn") != F.col("seed_isbn"))
+    pairs = seed_rows.join(rated.withColumnRenamed("item", "isbn"), users).where(F.col("isbn") != F.col("seed_isbn"))
     moments = pairs.groupBy(*keys, "seed_isbn", "isbn").agg(
-        F.sum(F.col("_x") * F.col("_y")).alias("sum_xy"),
-        F.sum(F.col("_x") * F.col("_x")).alias("sum_xx"),
-        F.sum(F.col("_y") * F.col("_y")).alias("sum_yy"),
-        F.count(F.lit(1)).alias("n_pairs"),
+        *_moments("seed_n", "seed_sum", "seed_squares", "n", "sum", "squares")
     )
     return moments.select(
         *keys,

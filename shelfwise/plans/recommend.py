@@ -169,7 +169,8 @@ RANKED_RECOMMENDATIONS_SQL = _ranked_sql("SELECT * FROM book_ratings")
 def enrich_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     """Ranked neighbours with catalogue metadata and the seed's title and author."""
     ranked = REC.rank_neighbours(_seed_neighbours(spark, folder))
-    return REC.enrich(ranked, _catalogue(spark, folder))
+    books = _books_of(read_table(spark, folder, "books"), ranked, _seed(spark, folder))
+    return REC.enrich(ranked, REC.dedupe_books(books))
 
 
 ENRICH_RECOMMENDATIONS_SQL = _enriched_sql(RANKED_RECOMMENDATIONS_SQL)
@@ -178,6 +179,12 @@ ENRICH_RECOMMENDATIONS_SQL = _enriched_sql(RANKED_RECOMMENDATIONS_SQL)
 # --- the recommender pipeline ----------------------------------------------------------
 
 
+def _books_of(books: DataFrame, ranked: DataFrame, seeds: DataFrame) -> DataFrame:
+    """Listings of the recommended books and the seeds only, so the rest of the catalogue is not reduced."""
+    wanted = ranked.select("isbn").unionAll(seeds.select("seed_isbn")).distinct()
+    return books.join(wanted, "isbn", "left_semi")
+
+
 def recommend(
     ratings: DataFrame,
     readers: DataFrame,
@@ -197,11 +204,11 @@ def recommend(
     thresholds, rank, catalogue join.  Seeds missing from the catalogue give
     no rows; neighbours missing from it keep null metadata.
     """
-    imputed = R.impute(ratings, seed, constant)
+    imputed = R.impute(SIM.ratings_of_co_raters(ratings, seeds), seed, constant)
     banded = R.ratings_in_band(imputed, readers, age_band)
     sims = SIM.seed_similarities(banded, seeds, min_rating)
     ranked = REC.rank_neighbours(REC.qualifying(sims, min_similarity, min_pairs))
-    return REC.enrich(ranked, REC.dedupe_books(books), require_seed=True)
+    return REC.enrich(ranked, REC.dedupe_books(_books_of(books, ranked, seeds)), require_seed=True)
 
 
 def recommend_books(spark: SparkSession, folder: str) -> DataFrame:
@@ -224,9 +231,9 @@ def recommend_books_all_bands(spark: SparkSession, folder: str) -> DataFrame:
     Each rating is tagged with every band its rater is in plus band 0, and
     the seed-first similarity runs per (band, user).
     """
-    ratings = R.impute_hashed(_ratings(spark, folder), DEFAULT_SEED)
-    tagged = R.with_age_bands(ratings, read_table(spark, folder, "readers"), unfiltered_band=NO_BAND)
     seeds = _seed(spark, folder)
+    ratings = R.impute_hashed(SIM.ratings_of_co_raters(_ratings(spark, folder), seeds), DEFAULT_SEED)
+    tagged = R.with_age_bands(ratings, read_table(spark, folder, "readers"), unfiltered_band=NO_BAND)
     sims = SIM.seed_similarities(tagged, seeds, DEFAULT_MIN_RATING, keys=["age_band"])
     q = REC.qualifying(sims, MIN_SIMILARITY, MIN_PAIRS)
     ranked = REC.rank_neighbours(q, groups=("age_band", "seed_isbn"))
@@ -267,7 +274,7 @@ def recommend_books_batch(spark: SparkSession, folder: str) -> DataFrame:
     """
     ratings = R.impute_hashed(_ratings(spark, folder), DEFAULT_SEED)
     banded = R.ratings_in_band(ratings, read_table(spark, folder, "readers"), DEFAULT_BAND)
-    sims = SIM.item_similarities(banded, DEFAULT_MIN_RATING)
+    sims = SIM.item_similarities(banded, DEFAULT_MIN_RATING, min_pairs=MIN_PAIRS)
     return top_k_for_all_books(sims, read_table(spark, folder, "books"))
 
 
@@ -299,7 +306,7 @@ def recommendation_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """
     ratings = R.impute_hashed(_ratings(spark, folder), DEFAULT_SEED)
     tagged = R.with_age_bands(ratings, read_table(spark, folder, "readers"), unfiltered_band=NO_BAND)
-    sims = REC.qualifying(SIM.item_similarities(tagged, DEFAULT_MIN_RATING, keys=["age_band"]), MIN_SIMILARITY, MIN_PAIRS)
+    sims = REC.qualifying(SIM.item_similarities(tagged, DEFAULT_MIN_RATING, keys=["age_band"], min_pairs=MIN_PAIRS), MIN_SIMILARITY, MIN_PAIRS)
     ends = sims.select("age_band", F.explode(F.array("item_a", "item_b")).alias("isbn")).distinct()
     catalogue = read_table(spark, folder, "books").select("isbn").distinct()
     covered = ends.join(catalogue, "isbn", "left_semi").groupBy("age_band").agg(F.count(F.lit(1)).alias("n_books"))

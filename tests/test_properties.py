@@ -66,3 +66,18 @@ def test_seed_first_and_batch_agree_with_full_table(spark, rows):
         single = REC.rank_neighbours(REC.qualifying(SIM.seed_similarities(df, REC.seeds_frame(spark, [seed]), 4), 0.0, 1))
         expected = {(seed, r.rank): r.isbn for r in single.collect() if r.rank <= 2}
         assert {k: v for k, v in batch.items() if k[0] == seed} == expected
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=ratings_st, least=st.integers(2, 6))
+def test_leaving_out_rare_books_keeps_every_pair_with_enough_raters(spark, rows, least):
+    df = spark.createDataFrame(rows, "user_id bigint, isbn string, book_rating int")
+    got = {(r.item_a, r.item_b): (r.similarity, r.n_pairs) for r in SIM.item_similarities(df, 4, min_pairs=least).collect()}
+    assert got == {k: v for k, v in brute_similarities(rows).items() if v[1] >= least}
+
+
+def test_many_copies_of_one_rating_are_counted_without_pairing_each(spark):
+    # Made-up ratings: one reader's 100,000 copies on each of two books would make ten billion pairs.
+    copies = spark.range(100_000).selectExpr("1L AS user_id", "explode(array('a', 'b')) AS isbn", "5 AS book_rating")
+    assert [tuple(r) for r in SIM.item_similarities(copies, 4).collect()] == [("a", "b", 1.0, 10**10)]
+    assert [tuple(r) for r in SIM.seed_similarities(copies, REC.seeds_frame(spark, ["a"]), 4).collect()] == [("a", "b", 1.0, 10**10)]

@@ -46,14 +46,18 @@ READERS_RENAME = {"User-ID": "user_id", "UserID": "user_id", "Location": "locati
 
 
 def read_delimited(spark: SparkSession, path: str, sep: str = ",", infer: bool = False) -> DataFrame:
-    """Read delimited files with a header; every column is text unless ``infer`` is set."""
+    """Read delimited files with a header; every column is text unless ``infer`` is set.
+
+    A row with more or fewer fields than the header raises.
+    """
     return (
         spark.read.option("header", True)
         .option("sep", sep)
         .option("quote", '"')
         .option("escape", '"')
         .option("inferSchema", bool(infer))
-        .option("mode", "PERMISSIVE")
+        .option("mode", "FAILFAST")
+        .option("columnPruning", False)  # rows are only checked if all their fields are read
         .csv(path)
     )
 

@@ -20,8 +20,9 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 # The Unicode byte-order mark some exporters put before the first line.
 BOM = "\ufeff"
@@ -196,22 +197,29 @@ def delivered_lines(feed: DataFrame, prefix: str) -> DataFrame:
     return feed.where(F.col("file_name").startswith(prefix))
 
 
-def split_file_text(files: DataFrame, path_col: str = "path", text_col: str = "value") -> DataFrame:
-    """``(file_name, line_no, line)`` rows from one-row-per-file text (1-based line numbers).
+def text_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+    """``(path, block, line)``: the lines of text files, and the offset of the block that each was read from."""
+    # Only line feeds part lines; a carriage return before one is for the parser to judge.
+    lines = reader.format("text").option("lineSep", "\n").load(path)
+    return lines.select(F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("block"), F.col("value").alias("line"))
 
-    A final newline does not start an extra line.
+
+def number_lines(lines: DataFrame) -> DataFrame:
+    """``(file_name, line_no, line)`` from ``text_lines``, counting from 1 in every file.
+
+    Large files are read in blocks by many tasks.  A block's lines have
+    consecutive ids, so its first id and the lines of the blocks before it
+    give every line its number; only one row per block is grouped and summed.
     """
-    body = F.regexp_replace(F.col(text_col), r"\n\z", "")
-    return files.select(
-        F.col(path_col).alias("file_name"), F.posexplode(F.split(body, "\n")).alias("_pos", "line")
-    ).select("file_name", (F.col("_pos") + 1).cast("bigint").alias("line_no"), "line")
+    stamped = lines.withColumn("at", F.monotonically_increasing_id())
+    blocks = stamped.groupBy("path", "block").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("n"))
+    before = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.select("path", "block", (F.coalesce(F.sum("n").over(before), F.lit(0)) - F.col("first") + 1).alias("shift"))
+    return stamped.join(blocks, ["path", "block"]).select(
+        F.col("path").alias("file_name"), (F.col("at") + F.col("shift")).alias("line_no"), "line"
+    )
 
 
 def read_delivered_files(spark: SparkSession, path: str) -> DataFrame:
-    """Read text files under ``path`` as ``(file_name, line_no, line)`` rows.
-
-    Each file is read whole (``wholetext``) so line numbers are exact; files
-    are distributed across tasks, one file per row.
-    """
-    files = spark.read.text(path, wholetext=True).select(F.col("_metadata.file_path").alias("path"), "value")
-    return split_file_text(files)
+    """Read text files under ``path`` as ``(file_name, line_no, line)`` rows."""
+    return number_lines(text_lines(spark.read, path))

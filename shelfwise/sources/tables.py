@@ -94,7 +94,8 @@ def conform(df: DataFrame, schema: T.StructType, rename: dict[str, str] | None =
     """Bind ``df``'s columns to ``schema`` by name (case-insensitive) and cast.
 
     ``rename`` maps a source column name to a schema field name.  A field with
-    no source column raises, as a typed read would.
+    no source column raises, as a typed read would, and so does a value that
+    does not fit its field's type.
     """
     rename = {k.lower(): v for k, v in (rename or {}).items()}
     by_target = {}
@@ -105,7 +106,12 @@ def conform(df: DataFrame, schema: T.StructType, rename: dict[str, str] | None =
         src = by_target.get(field.name.lower())
         if src is None:
             raise ValueError(f"column {field.name!r} missing; have {df.columns}")
-        cols.append(F.col(f"`{src}`").try_cast(field.dataType).alias(field.name))
+        value = F.col(f"`{src}`")
+        if df.schema[src].dataType != field.dataType:
+            fitted = value.try_cast(field.dataType)
+            problem = F.concat(F.lit(f"{field.name} is not {field.dataType.simpleString()}: "), value.cast("string"))
+            value = F.when(value.isNotNull() & fitted.isNull(), F.raise_error(problem)).otherwise(fitted)
+        cols.append(value.alias(field.name))
     return df.select(*cols)
 
 

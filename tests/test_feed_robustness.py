@@ -39,3 +39,18 @@ def test_a_feed_of_part_files_is_read_whole(spark, sf0001, tmp_path, query):
         table.repartition(5, table.columns[0]).write.parquet(f"{tmp_path}/{name}.parquet")
     one, parts = query(spark, sf0001), query(spark, str(tmp_path))
     assert one.count() == parts.count() > 0 and one.exceptAll(parts).isEmpty()
+
+
+def test_lines_of_a_file_read_in_many_blocks_are_numbered_in_order(spark, tmp_path):
+    # Made-up lines of different lengths, some empty or ending in a carriage return.
+    files = {f"{n}.csv": [f"{n}-{i}" + "x" * (i % 50) + "\r" * (i % 3 == 0) if i % 7 else "" for i in range(n)] for n in (1, 500, 4000)}
+    for name, lines in files.items():
+        (tmp_path / name).write_bytes("".join(f"{x}\n" for x in lines).encode())
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "10000")
+    try:
+        read = feed.read_delivered_files(spark, str(tmp_path))
+        assert read.rdd.getNumPartitions() > 1
+        got = {(r.file_name.rsplit("/", 1)[1], r.line_no): r.line for r in read.collect()}
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert got == {(name, i): x for name, lines in files.items() for i, x in enumerate(lines, 1)}

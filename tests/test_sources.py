@@ -1,3 +1,5 @@
+import pytest
+
 from shelfwise.sources.delimited import read_ratings_csv, read_readers_csv, read_sales_csv
 
 
@@ -85,3 +87,11 @@ def test_rating_lines_keep_isbn_text_and_quarantine(spark):
         (276726, "0155061224", 10),
     ]
     assert sorted(r.line_no for r in bad.collect()) == [4, 5, 6, 7, 8, 9]
+
+
+@pytest.mark.parametrize("row", ["1;a;x7", "1;a;5;6", "1;a"])
+def test_export_rows_that_do_not_fit_are_not_read_as_nulls(spark, tmp_path, row):
+    # Made-up ratings: the second has a wrong number, or a field too many or too few.
+    (tmp_path / "r.csv").write_text(f"User-ID;ISBN;Book-Rating\n1;b;5\n{row}\n")
+    with pytest.raises(Exception, match="x7|[Mm]alformed|MALFORMED"):
+        read_ratings_csv(spark, str(tmp_path / "r.csv")).select("isbn", "book_rating").collect()

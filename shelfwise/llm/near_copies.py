@@ -56,7 +56,7 @@ def shingles(text: str) -> np.ndarray:
 
 
 def labelled(shingled: np.ndarray) -> np.ndarray:
-    """The same shingles, told apart by how often each has occurred before."""
+    """The same shingles, told apart by how often each has occurred before; first occurrences keep their hash in every text."""
     order = np.argsort(shingled, kind="stable")
     ordered = shingled[order]
     new = np.append(True, ordered[1:] != ordered[:-1])[: len(ordered)]
@@ -64,7 +64,8 @@ def labelled(shingled: np.ndarray) -> np.ndarray:
         return shingled
     place = np.arange(len(ordered))
     out = np.empty_like(shingled)
-    out[order] = mixed(ordered + (place - np.maximum.accumulate(np.where(new, place, 0))).astype(np.uint64) * MIX)
+    again = mixed(ordered + (place - np.maximum.accumulate(np.where(new, place, 0))).astype(np.uint64) * MIX)
+    out[order] = np.where(new, ordered, again)
     return out
 
 

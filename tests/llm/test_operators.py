@@ -119,6 +119,12 @@ def test_near_copies(spark):
     assert near_copies.near_copies(table(spark, [])).isEmpty()
 
 
+def test_a_copy_with_a_passage_doubled_is_a_near_copy(spark):
+    words = text(6, 200).split()
+    texts = [" ".join(words), " ".join(words[:60] + words[45:]), text(7, 200)]
+    assert [r["class_id"] for r in near_copies.near_copies(table(spark, texts)).orderBy("id").collect()] == [0, 0, 2]
+
+
 def test_vectors_match_brute_force(spark, monkeypatch):
     monkeypatch.setattr(vectors, "PER_PIVOT", 20)
     monkeypatch.setattr(vectors, "BLOCK", 16)

@@ -15,12 +15,13 @@ from shelfwise.llm.tables import pinned
 
 #: Estimates this close to the threshold, as a share of it, are followed by an exact count.
 NEAR = 0.25
+SPACE = " \t\r\f\v\u00a0"
 
 
-def repeated_lines(documents: DataFrame, min_sites: int, min_words: int) -> DataFrame:
-    """``(line, id, place, site)`` of lines that occur often enough to be on ``min_sites`` sites."""
+def repeated_lines(documents: DataFrame, min_sites: int) -> DataFrame:
+    """``(line, id, place, site)`` of lines with text that occur often enough to be on ``min_sites`` sites."""
     each = documents.select("id", "site", F.posexplode(F.split("text", "\n")).alias("place", "line"))
-    each = each.where(F.size(F.split(F.trim("line"), " ")) >= min_words).select(F.xxhash64(F.trim("line")).alias("line"), "id", "place", "site")
+    each = each.withColumn("line", F.btrim("line", F.lit(SPACE))).where("line <> ''").select(F.xxhash64("line").alias("line"), "id", "place", "site")
     often = each.groupBy("line").agg(F.count("*").alias("n")).where(F.col("n") >= min_sites).select("line")
     return pinned(each.join(often, "line", "left_semi"), "repeated-lines")
 
@@ -35,17 +36,17 @@ def boilerplate(repeated: DataFrame, min_sites: int) -> DataFrame:
     return sketched.where(~close).unionByName(exact).where(F.col("sites") >= min_sites)
 
 
-def remove_boilerplate(documents: DataFrame, id_col: str = "doc_id", text: str = "text", site: str = "source", min_sites: int = 10, min_words: int = 5) -> DataFrame:
+def remove_boilerplate(documents: DataFrame, id_col: str = "doc_id", text: str = "text", site: str = "source", min_sites: int = 10) -> DataFrame:
     """``(row, text, removed_lines)``: every document without the lines that ``min_sites`` sites share.
 
-    ``row`` holds the document's columns as they were.  A line counts from
-    ``min_words`` words on, without the white space around it.  Its first
-    occurrence, by document id and place, stays, so no text is lost from the
-    corpus as a whole.  A null text stays null; a null site counts as none;
+    ``row`` holds the document's columns as they were.  Every line that is
+    not blank counts, however short, without the white space around it.  Its
+    first occurrence, by document id and place, stays, so no text is lost from
+    the corpus as a whole.  A null text stays null; a null site counts as none;
     rows that share an id are treated alike.
     """
     rows = documents.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), F.col(text).alias("text"))
-    repeated = repeated_lines(documents.select(F.col(id_col).alias("id"), F.col(text).alias("text"), F.col(site).alias("site")), min_sites, min_words)
+    repeated = repeated_lines(documents.select(F.col(id_col).alias("id"), F.col(text).alias("text"), F.col(site).alias("site")), min_sites)
     shared = boilerplate(repeated, min_sites).select("line", "first")
     gone = repeated.join(shared, "line").where(F.struct("id", "place") != F.col("first"))
     gone = gone.groupBy("id").agg(F.collect_set("place").alias("gone"))

@@ -146,13 +146,20 @@ def test_vectors_match_brute_force(spark, monkeypatch):
 
 def test_shared_lines_stay_where_they_stand_first(spark):
     notice, own = "all rights are reserved here", "a line of its own number"
-    rows = [(i, f"{own} {i}\n{notice}\nyes", f"s{i % 4}", 1) for i in range(8)] + [(8, None, "s0", 1), (9, "", None, 1)]
+    rows = [(i, f"{own} {i}\n{notice}\nyes {i}", f"s{i % 4}", 1) for i in range(8)] + [(8, None, "s0", 1), (9, "", None, 1)]
     documents = spark.createDataFrame(rows, "doc_id long, text string, source string, line int")
     found = {r["row"]["doc_id"]: (r["text"], r["removed_lines"]) for r in lines.remove_boilerplate(documents, min_sites=4).collect()}
-    assert found == {0: (f"{own} 0\n{notice}\nyes", 0), **{i: (f"{own} {i}\nyes", 1) for i in range(1, 8)}, 8: (None, 0), 9: ("", 0)}
+    assert found == {0: (f"{own} 0\n{notice}\nyes 0", 0), **{i: (f"{own} {i}\nyes {i}", 1) for i in range(1, 8)}, 8: (None, 0), 9: ("", 0)}
     assert all(r["removed_lines"] == 0 for r in lines.remove_boilerplate(documents, min_sites=5).collect())
 
 
+def test_short_shared_lines_go_and_blank_lines_stay(spark):
+    rows = [(i, f"text {i}\n\n \r\nMenu\r\n All rights reserved.", f"s{i}") for i in range(4)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = {r["row"]["doc_id"]: (r["text"], r["removed_lines"]) for r in lines.remove_boilerplate(documents, min_sites=4).collect()}
+    assert found == {0: (rows[0][1], 0), **{i: (f"text {i}\n\n \r", 2) for i in range(1, 4)}}
+
+
 def test_fingerprints_follow_anchors(spark):
     texts = ["The old house on the green hill was sold.", "the OLD house, on the green hill was sold", "The old house on the blue hill was sold.", None, "", "of the", "123 456"]
     signed = table(spark, texts).withColumn("s", fingerprints.signatures(F.col("text")))

@@ -1,14 +1,14 @@
 """Cross-entropy difference: how much a text reads like a target corpus.
 
-Two n-gram models of the same form, one of the target and one of the background
-corpus, predict every byte of a text from the two before it.  They share one
-vocabulary, the bytes that occur in either corpus.  A document's score is its
-mean loss under the target model minus that under the background model; the
-lower, the more it resembles the target.
-
-Both models come from counts over all documents of their corpus.  As there are
-only so many triples of bytes, a model has a proven size bound (under 70 MB)
-and travels to every task, and scoring needs no shuffle however large the corpus.
+The target and the background corpus each have two models over one shared
+vocabulary of words: one predicts a word by itself, the other from the word
+before it.  A text's loss under a corpus is the mean of both, so words count
+even where their order is new.  Its score is the loss under the target minus
+that under the background; the lower, the more it resembles the target.
+
+Words and pairs of words are dealt out by their hash.  Where all occurrences of
+one meet, it is counted and its loss is summed for each text, so neither the
+counts nor the vocabulary must fit on one machine.
 """
 
 from __future__ import annotations
@@ -17,89 +17,118 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Stands before every text; this byte never occurs in UTF-8.
-EDGE = b"\xff\xff"
-STRETCH = 1 << 22
+#: Stands before every text and after it.
+EDGE = 0
+#: Added to every count, so that what a corpus lacks is unlikely but possible.
+UNSEEN = 0.05
+#: Words that are dealt out at once, and occurrences that one task counts at once.
+CHUNK, BUCKET = 1_000_000, 3_000_000
+MIX = np.uint64(0x9E3779B97F4A7C15)
+DEALT = "bucket int, chunk long, keys binary, docs binary, texts binary"
+SUMMED = "chunk long, docs binary, sums binary, texts binary"
 
 
-def triples(text: bytes) -> np.ndarray:
-    """Every byte of ``text`` with the two before it, as one number."""
-    x = np.frombuffer(text, np.uint8).astype(np.uint32)
-    return x[:-2] << 16 | x[1:-1] << 8 | x[2:]
+def mixed(x: np.ndarray) -> np.ndarray:
+    x = (x ^ (x >> np.uint64(31))) * MIX
+    return x ^ (x >> np.uint64(29))
 
 
-def count_triples(texts: DataFrame) -> np.ndarray:
-    """Counts of all byte triples over the whole column ``text``, as an array of 256 x 256 x 256."""
+def table(rows: list[tuple], names: str) -> pa.RecordBatch:
+    kinds = {"int": pa.int32(), "long": pa.int64(), "binary": pa.binary(), "double": pa.float64()}
+    fields = [x.split() for x in names.split(", ")]
+    return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], kinds[kind]) for i, (_, kind) in enumerate(fields)], [name for name, _ in fields])
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1 << 24, np.int64)  # only the parts that are used take memory
-        for batch in batches:
-            for x in batch["text"]:
-                text = EDGE + (x.as_py() or "").encode("utf-8", "replace")
-                for begin in range(0, len(text) - 2, STRETCH):
-                    held.append(triples(text[begin : begin + STRETCH + 2]))
-                    if sum(map(len, held[-64:])) >= STRETCH or len(held) >= 4096:
-                        add(total)
-        add(total)
-        seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["triple", "n"])
-
-    held: list[np.ndarray] = []
-
-    def add(total: np.ndarray) -> None:
-        if held:
-            found, n = np.unique(np.concatenate(held), return_counts=True)
-            total[found] += n
-            held.clear()
-
-    found = texts.select("text").mapInArrow(count, "triple long, n long").groupBy("triple").agg(F.sum("n").alias("n")).toArrow()
-    out = np.zeros(1 << 24, np.float32)
-    out[found["triple"].to_numpy()] = found["n"].to_numpy()
-    return out.reshape(256, 256, 256)
-
-
-def losses(counts: np.ndarray, strength: float = 5.0) -> np.ndarray:
-    """Loss of each symbol after the two before it; sparse contexts lean on shorter ones."""
-    counts = counts.astype(np.float64)
-    pairs = counts.sum(0)
-    single = pairs.sum(0)
-    one = (single + 1) / (single.sum() + len(single))
-    two = (pairs + strength * one) / (pairs.sum(1, keepdims=True) + strength)
-    three = (counts + strength * two) / (counts.sum(2, keepdims=True) + strength)
-    return -np.log(three).astype(np.float32)
-
-
-def score(text: Column, target: DataFrame, background: DataFrame) -> Column:
-    """``struct(difference, target_loss, background_loss, tokens)`` of each whole text.
-
-    ``target`` and ``background`` are tables with a column ``text``.  Losses are
-    in nats per byte; a null or empty text has none (null) and 0 tokens.  Where
-    a corpus is empty, its model finds all bytes equally likely.
+
+def deal(words: np.ndarray, texts: np.ndarray, buckets: int, chunk: int) -> pa.RecordBatch:
+    """A row for each bucket with the words and pairs that belong there; ``texts`` has id, length and corpora of each text.
+
+    A key's lowest bit tells pairs from words.  Its highest bits choose the
+    bucket, and the other 48 are kept.
     """
-    wanted, usual = count_triples(target), count_triples(background)
-    symbols = np.flatnonzero((wanted + usual).any((0, 1)) | (np.arange(256) == EDGE[0]))
-    code = np.full(256, len(symbols), np.int64)
-    code[symbols] = np.arange(len(symbols))
-    # One more symbol for bytes that neither corpus has.
-    pick = lambda counts: losses(np.pad(counts[np.ix_(symbols, symbols, symbols)], (0, 1)))
-    wanted, usual = pick(wanted).ravel(), pick(usual).ravel()
-    size = len(symbols) + 1
-
-    @F.arrow_udf("struct<difference: double, target_loss: double, background_loss: double, tokens: long>")
-    def scored(texts: pa.Array) -> pa.Array:
-        out = []
-        for x in texts:
-            text = EDGE + (x.as_py() or "").encode("utf-8", "replace")
-            n, sums = len(text) - 2, np.zeros(2)
-            for begin in range(0, n, STRETCH):
-                c = code[np.frombuffer(text[begin : begin + STRETCH + 2], np.uint8)]
-                at = (c[:-2] * size + c[1:-1]) * size + c[2:]
-                sums += wanted[at].sum(dtype=np.float64), usual[at].sum(dtype=np.float64)
-            a, b = (sums / n).tolist() if n else (None, None)
-            out.append({"difference": a - b if n else None, "target_loss": a, "background_loss": b, "tokens": n})
-        return pa.array(out, pa.struct([(k, pa.float64()) for k in ("difference", "target_loss", "background_loss")] + [("tokens", pa.int64())]))
-
-    return scored(text)
+    single = mixed(words)
+    keys = np.concatenate([single & ~np.uint64(1), mixed(single + np.roll(words, -1)) | np.uint64(1)])
+    docs = np.tile(np.repeat(np.arange(len(texts), dtype=np.uint32) << 2 | texts[:, 2].astype(np.uint32), texts[:, 1]), 2)
+    bucket = ((keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.uint16 if buckets < 1 << 16 else np.uint32)
+    order = np.argsort(bucket, kind="stable")
+    ends = np.cumsum(np.bincount(bucket, minlength=buckets))
+    keys, docs = keys[order].view(np.uint8).reshape(-1, 8)[:, :6], docs[order]
+    return table([(b, chunk, keys[i:j].tobytes(), docs[i:j].tobytes(), None if b else texts.tobytes()) for b, (i, j) in enumerate(zip([0, *ends], ends))], DEALT)
+
+
+def summed(rows: pa.Table, vocabulary: int) -> pa.Table:
+    """Loss of each text's words and pairs in one bucket under both corpora, not counting the text itself."""
+    docs = [np.frombuffer(x.as_py(), np.uint32) for x in rows["docs"]]
+    keys = np.zeros((sum(map(len, docs)), 8), np.uint8)
+    keys[:, :6] = np.frombuffer(b"".join(x.as_py() for x in rows["keys"]), np.uint8).reshape(-1, 6)
+    keys = keys.view(np.uint64).ravel()
+    starts = np.cumsum([0, *(int(d.max() >> 2) + 1 if len(d) else 0 for d in docs)])
+    corpora = np.concatenate(docs) & 3
+    owner = np.concatenate([(d >> 2) + start for d, start in zip(docs, starts)]).astype(np.int64)
+    order = np.argsort(keys, kind="stable")  # occurrences in one text stay together
+    keys, owner, corpora = keys[order], owner[order], corpora[order]
+    new = np.append(True, keys[1:] != keys[:-1])[: len(keys)]
+    first = np.flatnonzero(new | np.append(True, owner[1:] != owner[:-1])[: len(keys)])
+    n, key, owner, corpora, pair = np.diff(np.append(first, len(keys))), (np.cumsum(new) - 1)[first], owner[first], corpora[first], keys[first] & np.uint64(1) == 1
+    sums = np.empty((starts[-1], 2), np.float32)
+    for i in range(2):
+        own = n * (corpora >> i & 1)
+        count = np.bincount(key, own)[key] - own if len(key) else own
+        loss = np.where(pair, 0, np.log(count + UNSEEN * vocabulary)) - np.log(count + UNSEEN)
+        sums[:, i] = np.bincount(owner, n * loss, starts[-1])
+    has = np.bincount(owner, minlength=starts[-1]) > 0
+    out = []
+    for chunk, texts, i, j in zip(rows["chunk"], rows["texts"], starts, starts[1:]):
+        found = np.flatnonzero(has[i:j])
+        out.append((chunk.as_py(), found.astype(np.uint32).tobytes(), sums[i:j][found].tobytes(), texts.as_py()))
+    return pa.Table.from_batches([table(out, SUMMED)])
+
+
+def score(documents: DataFrame, target: str, background: str, id_col: str = "doc_id", text: str = "text") -> DataFrame:
+    """``(id, difference, target_loss, background_loss, tokens)`` of every row.
+
+    The columns ``target`` and ``background`` say which rows belong to which
+    corpus; a row can be in both or in none.  A text is scored by the other
+    texts of a corpus, so those of the target have no advantage.  Losses are in
+    nats per word, the end of the text counting as one; a text without words
+    has none (null) and 0 tokens.
+    """
+    words = F.filter(F.split(F.lower(F.coalesce(F.col(text), F.lit(""))), r"\s+"), lambda w: w != "")
+    hashes = F.concat(F.array(F.lit(EDGE).cast("long")), F.transform(words, lambda w: F.xxhash64(w)))
+    flag = lambda name: F.coalesce(F.col(name), F.lit(False)).cast("long")
+    texts = documents.select(F.col(id_col).cast("long").alias("id"), (flag(target) + 2 * flag(background)).alias("corpora"), hashes.alias("words"))
+    each = texts.select("corpora", F.explode("words").alias("word"))
+    inside = [F.count_if(F.col("corpora").bitwiseAND(bit) > 0) for bit in (1, 2)]
+    *sizes, total, vocabulary = each.agg(*inside, F.count("*"), F.approx_count_distinct("word", 0.01)).head()
+    buckets = 2 * total // BUCKET + 1
+
+    def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chunk = TaskContext.get().partitionId() << 32
+        for batch in batches:
+            lengths = batch["words"].value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
+            about = np.column_stack([batch["id"].to_numpy(), lengths, batch["corpora"].to_numpy()])
+            flat, ends = batch["words"].flatten().to_numpy().view(np.uint64), np.cumsum(lengths)
+            cuts = [0, *(np.flatnonzero(np.diff(ends // CHUNK)) + 1).tolist(), len(about)]
+            for i, j in zip(cuts, cuts[1:]):
+                if i < j:
+                    yield deal(flat[ends[i] - lengths[i] : ends[j - 1]], about[i:j], buckets, chunk)
+                    chunk += 1
+
+    def finished(rows: pa.Table) -> pa.Table:
+        about = np.frombuffer(next(x.as_py() for x in rows["texts"] if x.is_valid), np.int64).reshape(-1, 3)
+        sums = np.zeros((len(about), 2))
+        for docs, part in zip(rows["docs"], rows["sums"]):
+            sums[np.frombuffer(docs.as_py(), np.uint32)] += np.frombuffer(part.as_py(), np.float32).reshape(-1, 2)
+        n = about[:, 1]
+        for i in range(2):
+            rest = sizes[i] - n * (about[:, 2] >> i & 1)
+            sums[:, i] = (sums[:, i] / n + np.log(rest + UNSEEN * vocabulary)) / 2
+        out = [(i, a - b, a, b, k - 1) if k > 1 else (i, None, None, None, 0) for i, k, (a, b) in zip(about[:, 0].tolist(), n.tolist(), sums.tolist())]
+        return pa.Table.from_batches([table(out, scores)])
+
+    scores = "id long, difference double, target_loss double, background_loss double, tokens long"
+    parts = texts.mapInArrow(dealt, DEALT).groupBy("bucket").applyInArrow(lambda rows: summed(rows, vocabulary), SUMMED)
+    return parts.groupBy("chunk").applyInArrow(finished, scores)

@@ -62,9 +62,10 @@ def near_copy_classes(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How much each document reads like those labelled as good, against the whole corpus."""
     documents = read(spark, folder, "documents")
-    good = documents.join(read(spark, folder, "labels").where("quality = 1").select("doc_id"), "doc_id", "left_semi")
-    scored = documents.select("doc_id", language_model.score(F.col("text"), good, documents).alias("score"))
-    return scored.select("doc_id", F.col("score.difference").alias("score"), "score.target_loss", "score.background_loss", F.col("score.tokens").alias("n_tokens"))
+    good = read(spark, folder, "labels").where("quality = 1").select("doc_id", F.lit(True).alias("good")).distinct()
+    marked = documents.select("doc_id", "text", F.lit(True).alias("all")).join(good, "doc_id", "left")
+    scored = language_model.score(marked, "good", "all")
+    return scored.select(F.col("id").alias("doc_id"), F.col("difference").alias("score"), "target_loss", "background_loss", F.col("tokens").alias("n_tokens"))
 
 
 def linked_vectors(spark: SparkSession, folder: str) -> DataFrame:

@@ -169,10 +169,30 @@ def test_fingerprints_follow_anchors(spark):
 
 
 def test_scores_prefer_the_target(spark):
-    target, other = table(spark, [text(1)] * 3), table(spark, [text(1), "QRS TUV WXYZ " * 50])
-    found = [r[0] for r in table(spark, [text(1), "QRS TUV", None, "é"]).orderBy("doc_id").select(language_model.score("text", target, other)).collect()]
-    assert found[0]["difference"] < 0 < found[1]["difference"]
-    assert found[2]["difference"] is None and found[2]["tokens"] == 0 and found[3]["tokens"] == 2
+    rows = [(text(1), False, False), ("QRS TUV", False, False), (None, False, None), ("é", None, False)]
+    rows += [(text(1), True, False)] * 3 + [(text(1), False, True), ("QRS TUV WXYZ " * 50, False, True)]
+    documents = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, text string, target boolean, other boolean")
+    found = language_model.score(documents, "target", "other").orderBy("id").collect()
+    assert [r["id"] for r in found] == list(range(9)) and found[0]["difference"] < 0 < found[1]["difference"]
+    assert found[2]["difference"] is None and found[2]["tokens"] == 0 and found[3]["tokens"] == 1
+
+
+def test_scores_tell_the_order_of_words(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "BUCKET", 100)
+    words = LETTERS[:40]
+    rows = [(i, " ".join(words[:: 1 if i % 2 else -1]), i in (1, 3, 5), i in (2, 4, 6)) for i in range(8)]
+    found = language_model.score(spark.createDataFrame(rows, "doc_id long, text string, target boolean, other boolean"), "target", "other").orderBy("id").collect()
+    assert found[7]["difference"] < -0.1 and found[0]["difference"] > 0.1
+
+    def loss(of, corpus, vocabulary=41):
+        seen = [["", *rows[i][1].split(), ""] for i in corpus]
+        pairs, own = [p for x in seen for p in zip(x, x[1:])], ["", *rows[of][1].split(), ""]
+        heads, a = [h for h, _ in pairs], language_model.UNSEEN
+        single = [-np.log((heads.count(w) + a) / (len(heads) + a * vocabulary)) for w in own[1:]]
+        paired = [-np.log((pairs.count(p) + a) / (heads.count(p[0]) + a * vocabulary)) for p in zip(own, own[1:])]
+        return (np.mean(single) + np.mean(paired)) / 2
+
+    assert [found[i]["target_loss"] for i in (0, 1, 7)] == pytest.approx([loss(0, [1, 3, 5]), loss(1, [3, 5]), loss(7, [1, 3, 5])], rel=1e-3)
 
 
 def test_roles_are_repaired(spark):

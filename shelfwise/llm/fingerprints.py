@@ -2,7 +2,9 @@
 
 Common words such as "the" or "und" are spread through running text but rare in
 menus and notices.  Each one is an anchor: with the chain of content words that
-follows it, it forms one signature of the text.  A text's fingerprint is its set
+follows it, it forms one signature of the text.  Where common words are missing,
+as in lists, tables and other languages, every content word is an anchor, so the
+signatures cover the whole text.  A text's fingerprint is its set
 of signatures, which small edits change in few places.
 """
 
@@ -21,6 +23,8 @@ der die das und von zu mit den im ist nicht ein eine auf für sich dem des
 el los las del y por para con se su al lo como más
 """.split()
 CHAIN = 3
+#: Content words in a row without a common word before any of them, after which each is an anchor itself.
+GAP = 6
 
 
 def _with(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -40,7 +44,9 @@ def signatures(text: Column, chain: int = CHAIN) -> Column:
     def of_content(content: Column) -> Column:
         def signature(word: Column, i: Column) -> Column:
             following = [F.get(content, i + k)["word"] for k in range(1, chain)]
-            return F.when(word["anchor"].isNotNull(), F.xxhash64(word["anchor"], word["word"], *following))
+            common = F.coalesce(*[F.nullif(F.get(content, i - k)["anchor"], F.lit("")) for k in range(GAP)])
+            by_common = F.when(word["anchor"].isNotNull(), F.xxhash64(word["anchor"], word["word"], *following))
+            return by_common.when(common.isNull(), F.xxhash64(F.lit(""), word["word"], *following))
 
         return F.array_sort(F.array_distinct(F.filter(F.transform(content, signature), lambda s: s.isNotNull())))
 

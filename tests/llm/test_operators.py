@@ -168,6 +168,16 @@ def test_fingerprints_follow_anchors(spark):
     assert rows[3] == rows[4] and all(rows.values())
 
 
+def test_fingerprints_cover_texts_without_common_words(spark):
+    listed = text(3, 100)
+    other = " ".join([*listed.split()[:3], *text(4, 97).split()])
+    shortened = " ".join(listed.split()[:75])
+    prose = "the house of " + listed
+    signed = [set(r["s"]) for r in table(spark, [listed, other, shortened, prose]).orderBy("doc_id").select(fingerprints.signatures(F.col("text")).alias("s")).collect()]
+    alike = lambda a, b: len(a & b) / len(a | b)
+    assert alike(signed[0], signed[1]) < 0.1 and alike(signed[0], signed[2]) > 0.7 and alike(signed[0], signed[3]) > 0.8
+
+
 def test_scores_prefer_the_target(spark):
     rows = [(text(1), False, False), ("QRS TUV", False, False), (None, False, None), ("é", None, False)]
     rows += [(text(1), True, False)] * 3 + [(text(1), False, True), ("QRS TUV WXYZ " * 50, False, True)]

@@ -12,9 +12,11 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.llm.tables import pinned
+
 #: Common words of English, French, German and Spanish.
 ANCHORS = """
 the of and to in a is that for it was on with as be by at from this are or an
@@ -67,6 +69,11 @@ def fingerprint(signatures: Column) -> Column:
     return F.md5(F.array_join(signatures.cast("array<string>"), " ").cast("binary"))
 
 
+def band(signatures: Column, at_least: float) -> Column:
+    """The partition by length of a set of signatures; sets that are ``at_least`` alike are in the same or in neighbouring ones."""
+    return F.floor(F.log(F.size(signatures).cast("double")) / F.log(F.lit(1 / at_least)) + 1e-9)
+
+
 def likeness(a: Column, b: Column, at_least: float = 0.05) -> Column:
     """Jaccard similarity of two sets of signatures; below ``at_least`` it counts as 0.
 
@@ -75,8 +82,32 @@ def likeness(a: Column, b: Column, at_least: float = 0.05) -> Column:
     neighbours, or whose lengths alone keep them under ``at_least``, are never
     compared.
     """
-    band = lambda s: F.floor(F.log(F.size(s).cast("double")) / F.log(F.lit(1 / at_least)))
     small, large = F.least(F.size(a), F.size(b)), F.greatest(F.size(a), F.size(b))
-    apart = (F.abs(band(a) - band(b)) > 1) | (small < at_least * large)
+    apart = (F.abs(band(a, at_least) - band(b, at_least)) > 1) | (small < at_least * large)
     jaccard = _with(F.size(F.array_intersect(a, b)), lambda shared: shared / (F.size(a) + F.size(b) - shared))
     return F.when(apart, 0.0).otherwise(_with(jaccard, lambda j: F.when(j >= at_least, j).otherwise(0.0)))
+
+
+def matches(documents: DataFrame, id_col: str = "doc_id", signatures: str = "signatures", at_least: float = 0.5) -> DataFrame:
+    """``(a, b, likeness)``: the documents whose sets of signatures are ``at_least`` alike (above 0, below 1), with a < b.
+
+    Documents with equal sets are linked to the one with the smallest id, which
+    alone is compared with other sets.  Sets are dealt to partitions by length.
+    Within a partition and the next, two sets are compared only if they share
+    one of their rarest signatures, as all sets that are alike enough do.
+    """
+    documents = documents.select(F.col(id_col).alias("id"), F.col(signatures).alias("set")).withColumn("name", fingerprint(F.col("set")))
+    sets = pinned(documents.groupBy("name").agg(F.min("id").alias("id"), F.first("set").alias("set")), "signature-sets")
+    equal = documents.select("name", F.col("id").alias("b")).distinct().join(sets.select("name", F.col("id").alias("a")), "name").where("a < b")
+
+    each = sets.select("id", band(F.col("set"), at_least).alias("band"), F.explode("set").alias("signature"))
+    counted = each.join(each.groupBy("signature").agg(F.count("*").alias("n")), "signature")
+    ordered = counted.groupBy("id", "band").agg(F.sort_array(F.collect_list(F.struct("n", "signature"))).alias("set"))
+    size = F.size("set")
+    rarest = F.slice("set", F.lit(1), (size - F.ceil(size * at_least - 1e-9) + 1).cast("int"))
+    rare = pinned(ordered.select("id", "band", F.explode(rarest).alias("rare")).where("rare.n > 1").select("id", "band", "rare.signature"), "rare-signatures")
+    larger = rare.select(F.col("id").alias("b"), F.col("band").alias("own"), "signature", F.explode(F.array("band", F.col("band") - 1)).alias("band"))
+    pairs = rare.withColumnRenamed("id", "a").join(larger, ["signature", "band"]).where("own > band or a < b").select("a", "b").distinct()
+    pairs = pairs.join(sets.select(F.col("id").alias("a"), F.col("set").alias("x")), "a").join(sets.select(F.col("id").alias("b"), F.col("set").alias("y")), "b")
+    near = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), likeness(F.col("x"), F.col("y"), at_least).alias("likeness"))
+    return near.where("likeness > 0").unionByName(equal.select("a", "b", F.lit(1.0).alias("likeness")))

@@ -178,6 +178,24 @@ def test_fingerprints_cover_texts_without_common_words(spark):
     assert alike(signed[0], signed[1]) < 0.1 and alike(signed[0], signed[2]) > 0.7 and alike(signed[0], signed[3]) > 0.8
 
 
+@pytest.mark.parametrize("at_least", [0.3, 0.5, 0.8])
+def test_matches_equal_all_pairs(spark, at_least):
+    rng = random.Random(2)
+    sets = [{1}, {1, 2}, {1, 2, 3, 4}, set(range(8)), set(range(16))] + [set(rng.sample(range(14), rng.randint(1, 12))) for _ in range(60)]
+    rows = [(i, sorted(s)) for i, s in enumerate([*sets, sets[7], sets[7]])]
+    found = fingerprints.matches(spark.createDataFrame(rows, "doc_id long, signatures array<long>"), at_least=at_least).collect()
+    first = {}
+    for i, s in rows:
+        first.setdefault(tuple(s), i)
+    want = {(first[tuple(s)], i): 1.0 for i, s in rows if first[tuple(s)] < i}
+    for x, i in first.items():
+        for y, j in first.items():
+            alike = len({*x} & {*y}) / len({*x} | {*y})
+            if i < j and alike >= at_least:
+                want[i, j] = alike
+    assert len(found) == len(want) and {(r["a"], r["b"]): r["likeness"] for r in found} == pytest.approx(want)
+
+
 def test_scores_prefer_the_target(spark):
     rows = [(text(1), False, False), ("QRS TUV", False, False), (None, False, None), ("é", None, False)]
     rows += [(text(1), True, False)] * 3 + [(text(1), False, True), ("QRS TUV WXYZ " * 50, False, True)]

@@ -2,10 +2,26 @@
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import bpe, chat, language, language_model, lines, near_copies, packing, token_files, tokens, vectors
+from shelfwise.llm import (
+    bpe,
+    chat,
+    exact_copies,
+    infill,
+    language,
+    language_model,
+    lines,
+    near_copies,
+    packing,
+    token_files,
+    tokens,
+    vector_codes,
+    vectors,
+)
 from shelfwise.session import scratch_path
 from shelfwise.sources.tables import table_path
 
@@ -77,3 +93,33 @@ def linked_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's text without the lines that many sources share."""
     return lines.remove_boilerplate(read(spark, folder, "documents")).select("row.doc_id", "text", "removed_lines")
+
+
+def encoded_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Sixteen-byte codes of the embeddings, their squared errors and the sum of those errors for each label."""
+    found, books = vector_codes.vector_codes(read(spark, folder, "embeddings"))
+    errors = found.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    told = found.join(errors, F.col("label").eqNullSafe(F.col("of")))
+    books_sha256 = sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return told.select(F.col("id").alias("vec_id"), F.lower(F.hex("codes")).alias("code"), "error", "label_error", F.lit(books_sha256).alias("codebooks_sha256"))
+
+
+def exact_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, the one that stays of all with equal text."""
+    found = exact_copies.exact_copies(read(spark, folder, "documents"))
+    return found.select(F.col("id").alias("doc_id"), "keep_id", "group_size", F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"), F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def fill_in_middle_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Checksums of every document as a fill-in-the-middle text and of the document put together from it again."""
+    found = read(spark, folder, "documents").select("doc_id", infill.fill_in_middle(F.col("text"), infill.draws(F.col("doc_id"))).alias("found"))
+    digest = lambda text: F.sha2(text.cast("binary"), 256)
+    return found.select(
+        "doc_id",
+        F.col("found.tokens").alias("n"),
+        "found.form",
+        "found.prefix_chars",
+        "found.middle_chars",
+        digest(F.col("found.text")).alias("output_sha256"),
+        digest(infill.restore(F.col("found.text"), F.col("found.form"))).alias("restored_sha256"),
+    )

@@ -28,7 +28,7 @@ WHITE = " \t\n\v\f\r"
 RUN, BITS = 1 << 18, 4
 #: ``check`` is a second hash of the text; ``id`` and ``chars`` are those of the document to keep.
 RECORD = np.dtype([("digest", "S32"), ("check", "<i8"), ("id", "<i8"), ("chars", "<i8"), ("n", "<i8")])
-#: Stands for a missing id, which gives way to all others.
+#: Stands for a missing id, which comes after all others.
 NO_ID = (1 << 63) - 1
 
 
@@ -141,7 +141,7 @@ def exact_copies(documents: DataFrame, id_col: str = "doc_id", text: str = "text
     Texts are equal if they differ in white space only.  Of equal texts the
     longest original stays, then the smallest id.  Null and empty texts are
     equal.  Rows that share an id count one by one and stay or go together; a
-    row without an id stays only if all its copies have none.  ``digest`` is
+    missing id comes after all others.  ``digest`` is
     the SHA-256 of the text without white space.  A node of the tree holds
     about ``run`` records and ``2 ** bits`` runs meet at a time.
     """

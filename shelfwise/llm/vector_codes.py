@@ -128,7 +128,7 @@ def vector_codes(vectors: DataFrame, id_col: str = "vec_id", vector: str = "embe
         total = np.zeros((parts * books.shape[1], 1 + width // parts), np.int64)
         total.ravel()[added["place"].to_numpy()] = added["total"].to_numpy()
         used = total[:, 0] > 0
-        new = books.reshape(len(total), -1).copy()
+        new = books.reshape(len(total), width // parts).copy()
         new[used] = total[used, 1:] // total[used, :1]
         moved, books = (new.reshape(books.shape) != books).any(2), new.reshape(books.shape)
         held = pinned(held.mapInArrow(follow(books, moved), schema), "vector-codes")

@@ -12,13 +12,14 @@ import heapq
 import json
 import re
 import unicodedata
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from shelfwise.llm.tokens import WordIds, byte_letters, tokenizer_json
 
@@ -38,6 +39,21 @@ class BytePairs:
         self.apart = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
         self.letters = byte_letters()
         self.words = WordIds(self.encode_word)
+        self.tokenizer = tokenizer
+
+    @cached_property
+    def library(self) -> Tokenizer:
+        return Tokenizer.from_str(self.tokenizer)
+
+    def split(self, part: str) -> list[list[str]]:
+        """The pieces of normalised text that merges do not cross, each as one letter for each byte."""
+        if not part.isascii() and any(unicodedata.category(x) == "Cn" for x in part):
+            # Letters newer than Python's tables: whether they are any, and their lower case, is the library's to say.
+            return [list(piece) for piece, _ in self.library.pre_tokenizer.pre_tokenize_str(self.library.normalizer.normalize_str(part))]
+        part = unicodedata.normalize("NFC", part)
+        # Letter by letter, as lower-casing a whole word changes a final sigma.
+        part = "".join(map(str.lower, part)) if "Σ" in part else part.lower()
+        return [[self.letters[b] for b in piece.encode()] for piece in self.pieces.findall(part)]
 
     def encode_word(self, word: str) -> list[int]:
         """Ids of a stretch of text without white space."""
@@ -46,11 +62,7 @@ class BytePairs:
             if part in self.special:
                 out.append(self.special[part])
                 continue
-            part = unicodedata.normalize("NFC", part)
-            # Letter by letter, as lower-casing a whole word changes a final sigma.
-            part = "".join(map(str.lower, part)) if "Σ" in part else part.lower()
-            for piece in self.pieces.findall(part):
-                symbols = [self.letters[b] for b in piece.encode()]
+            for symbols in self.split(part):
                 symbols[-1] += self.suffix
                 out += [self.ids[s] for s in self.merge(symbols)]
         return out
@@ -95,6 +107,19 @@ def encode(text: Column, tokenizer_path: str | None = None) -> Column:
     return encoded.asNondeterministic()(text)  # so that a use of the ids does not encode again
 
 
+def there_and_back(text: Column, tokenizer_path: str | None = None) -> Column:
+    """``encode`` of the text and ``decode`` of that, as ``ids`` and ``text``, with one vocabulary in memory for both."""
+    tokenizer = tokenizer_json(tokenizer_path)
+
+    @F.arrow_udf("ids binary, text string")
+    def both(texts: pa.Array) -> pa.Array:
+        pairs = byte_pairs(tokenizer)
+        ids = [pairs.words.of_text(x.as_py()) for x in texts]
+        return pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(map(pairs.decode, ids), pa.string(), size=len(ids))], ["ids", "text"])
+
+    return both.asNondeterministic()(text)
+
+
 def decode(ids: Column, tokenizer_path: str | None = None) -> Column:
     """The text of ``ids`` as the vocabulary spells it: its strings with a space between, null for null."""
     tokenizer = tokenizer_json(tokenizer_path)

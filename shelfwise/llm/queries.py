@@ -59,9 +59,8 @@ def document_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_byte_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Byte-pair encode every document and decode it again; checksums of both."""
-    encoded = read(spark, folder, "documents").select("doc_id", bpe.encode(F.col("text")).alias("ids"))
-    decoded = encoded.select("doc_id", "ids", bpe.decode(F.col("ids")).alias("decoded"))
-    return decoded.select("doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+    found = read(spark, folder, "documents").select("doc_id", bpe.there_and_back(F.col("text")).alias("found")).select("doc_id", "found.ids", "found.text")
+    return found.select("doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
 
 
 def repaired_conversations(spark: SparkSession, folder: str) -> DataFrame:

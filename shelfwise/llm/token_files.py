@@ -62,12 +62,13 @@ class Code:
         # In canonical order the codes, filled up to the full width, follow each other without a gap.
         shares = 1 << (self.width - self.lengths)
         self.codes = (np.cumsum(shares) - shares) >> (self.width - self.lengths)
-        self.by_symbol = np.argsort(self.symbols)
         self.shares = shares
+        self.place = np.zeros(int(self.symbols.max(initial=0)) + 1, np.int64)
+        self.place[self.symbols] = np.arange(len(self.symbols))
 
     def encode(self, ids: np.ndarray) -> tuple[bytes, np.ndarray]:
         """Packed bits, and the bit offset of every ``STRIDE``-th id."""
-        at = self.by_symbol[np.searchsorted(self.symbols, ids, sorter=self.by_symbol)]
+        at = self.place[ids]
         codes, lengths = self.codes[at], self.lengths[at]
         ends = np.cumsum(lengths)
         starts = ends - lengths
@@ -102,8 +103,8 @@ def write_ids(documents: DataFrame, encode: Callable[[str | None], bytes], path:
     """Write the ids of every row of ``documents(id, text)`` to ``path``, in ascending order of ``id``.
 
     ``encode`` gives a text's ids, four bytes each (see ``tokens.Encoder``), and
-    runs once per text: the blocks are first written plain, which also fixes
-    their order, then counted and compressed where they are.  ``path`` must not
+    runs once per text: the blocks are first written plain, then counted and
+    compressed.  Read by name, the files give ascending ids.  ``path`` must not
     exist yet.
     """
     spark = documents.sparkSession
@@ -162,7 +163,9 @@ def write_ids(documents: DataFrame, encode: Callable[[str | None], bytes], path:
                 same = [batch[k].slice(row, 1) for k in ("part", "block", "before", "ids", "tokens")]
                 yield pa.RecordBatch.from_arrays([*same, pa.array([offsets], pa.list_(pa.int64())), pa.array([bits], pa.binary())], [*PLAIN.names[:5], "offsets", "bits"])
 
-    blocks.mapInArrow(compressed, BLOCKS).write.option("compression", "none").parquet(f"{path}/blocks")
+    # Spark packs written files into tasks by size, so the order is made anew.
+    in_order = blocks.repartitionByRange("part", "block").sortWithinPartitions("part", "block")
+    in_order.mapInArrow(compressed, BLOCKS).write.option("compression", "none").parquet(f"{path}/blocks")
 
 
 def read_ids(spark: SparkSession, path: str) -> DataFrame:

@@ -119,6 +119,12 @@ class Encoder:
     def __init__(self, tokenizer_path: str | None = None, end_id: int | None = None) -> None:
         self.tokenizer = tokenizer_json(tokenizer_path)
         self.end = b"" if end_id is None else np.array([end_id], "<u4").tobytes()
+        self.words: WordIds | None = None
+
+    def __getstate__(self) -> dict:
+        return {**self.__dict__, "words": None}
 
     def __call__(self, text: str | None) -> bytes:
-        return library_ids(self.tokenizer).of_text(text) + self.end
+        if self.words is None:  # once per task, as comparing a whole tokenizer file takes longer than most texts
+            self.words = library_ids(self.tokenizer)
+        return self.words.of_text(text) + self.end

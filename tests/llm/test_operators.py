@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -33,12 +34,20 @@ def ids_of(tokenizer, x):
 
 def test_byte_pairs_match_the_library(spark, tokenizer):
     texts = [*ODD, text(1)]
-    encoded = table(spark, texts).select("doc_id", bpe.encode("text").alias("ids"))
-    found = {r[0]: r for r in encoded.select("doc_id", "ids", bpe.decode("ids").alias("back")).collect()}
+    encoded = table(spark, texts).select("doc_id", "text", bpe.encode("text").alias("ids"))
+    found = {r[0]: r for r in encoded.select("doc_id", "ids", bpe.decode("ids").alias("back"), bpe.there_and_back("text").alias("both")).collect()}
     for i, x in enumerate(texts):
         ids = ids_of(tokenizer, x)
         assert bytes(found[i]["ids"]) == ids.tobytes()
         assert found[i]["back"] == tokenizer.decode(ids.tolist(), skip_special_tokens=False)
+        assert tuple(found[i]["both"]) == (found[i]["ids"], found[i]["back"])
+
+
+def test_every_code_point_is_encoded_as_by_the_library(tokenizer):
+    pairs = bpe.byte_pairs(tokens.tokenizer_json(None))
+    points = [chr(i) for i in range(0x20000) if not 0xD800 <= i < 0xE000]
+    encoded = tokenizer.encode_batch([f"a{x}b" for x in points], add_special_tokens=False)
+    assert [hex(ord(x)) for x, e in zip(points, encoded) if pairs.words.of_text(f"a{x}b") != np.array(e.ids, "<u4").tobytes()] == []
 
 
 def test_packing_loses_no_id(spark, tokenizer):
@@ -66,6 +75,19 @@ def test_token_files_round_trip(spark, tokenizer):
         start += len(want)
 
 
+def test_token_files_are_in_order(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(token_files, "BLOCK_IDS", 200)
+    documents = table(spark, [text(i, 5 + i % 90) for i in range(400)]).withColumnRenamed("doc_id", "id").repartition(6)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        token_files.write_ids(documents, tokens.Encoder(end_id=1), f"{tmp_path}/files")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    files = sorted((tmp_path / "files/blocks").glob("part-*.parquet"))
+    assert len(files) > 1
+    assert [i for f in files for ids in pq.read_table(f, columns=["ids"])["ids"].to_pylist() for i in ids] == list(range(400))
+
+
 def test_code_lengths_are_limited_and_complete():
     for longest in (7, 20):
         counts = np.array([1 << min(i, 40) for i in range(100)])

@@ -156,10 +156,10 @@ def run_book_recommendation(
     return paths
 
 
-def similarity_table(ratings: DataFrame, min_rating: int = DEFAULT_MIN_RATING) -> DataFrame:
+def similarity_table(ratings: DataFrame, min_rating: int = DEFAULT_MIN_RATING, min_pairs: int = 1) -> DataFrame:
     """The recommender's full similarity table: hashed imputation, no age filter, positive cut."""
     imputed = R.impute_hashed(ratings, IMPUTE_SEED).where(F.col("book_rating").isNotNull())
-    return SIM.item_similarities(imputed, min_rating)
+    return SIM.item_similarities(imputed, min_rating, min_pairs=min_pairs)
 
 
 def run_similarity_table(spark: SparkSession, ratings: DataFrame, out: str) -> str:

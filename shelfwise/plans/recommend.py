@@ -371,3 +371,14 @@ TOP_SEEDS_SQL = (
     f"GROUP BY isbn ORDER BY count(*) DESC, isbn ASC LIMIT {TOP_SEEDS}"
 )
 RECOMMEND_TOP_BOOKS_SQL = _enriched_sql(_ranked_sql(_BAND2_IMPUTED, TOP_SEEDS_SQL), seed_join="INNER")
+
+
+def seed_recommendations_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Ranked, enriched recommendations for every book in the table ``seed_books``, as ``recommend_books`` gives them."""
+    seeds = read_table(spark, folder, "seed_books").select(F.col("isbn").alias("seed_isbn")).distinct()
+    return recommend(_ratings(spark, folder), read_table(spark, folder, "readers"), read_table(spark, folder, "books"), seeds)
+
+
+SEED_RECOMMENDATIONS_TABLE_SQL = _enriched_sql(
+    _ranked_sql(_BAND2_IMPUTED, "SELECT DISTINCT isbn AS seed_isbn FROM seed_books"), seed_join="INNER"
+)

@@ -15,6 +15,7 @@ from shelfwise.plans.ratings import hashed_fill_sql, similarities_sql
 from shelfwise.session import scratch_path
 from shelfwise.sources.tables import read_table, table_path
 from shelfwise.streaming import events as EV
+from shelfwise.streaming import sessions as SE
 
 # The moment ``ratings_as_of`` reconstructs by default.
 AS_OF = "2026-02-15T00:00:00Z"
@@ -177,3 +178,23 @@ FROM b LEFT JOIN e ON e.bucket = b.bucket GROUP BY b.bucket
 
 
 RATING_LATENESS_REPORT_SQL = _lateness_sql()
+
+
+def rating_sessions_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Sittings in which readers rated books, appended as they close; those open at the end of the feed are closed then."""
+    base = scratch_path(spark, "rating-sessions")
+    emitted, closed = f"{base}/emitted", f"{base}/closed_at_end"
+    EV.run_append(SE.rating_sessions(_stream(spark, folder)), emitted, f"{base}/checkpoint")
+    SE.close_open_sessions(spark, _events(spark, folder), emitted, closed)
+    return spark.read.parquet(emitted).unionByName(spark.read.parquet(closed))
+
+
+RATING_SESSIONS_STREAM_SQL = f"""
+WITH e AS (SELECT * FROM ({_DEDUPED}) d WHERE {_LATENESS_US} <= CAST({EV.ON_TIME_SECONDS} AS BIGINT) * 1000000),
+     g AS (SELECT *, CASE WHEN event_time <= lag(event_time) OVER w + INTERVAL {SE.GAP_MINUTES} MINUTE THEN 0 ELSE 1 END AS new
+           FROM e WINDOW w AS (PARTITION BY user_id ORDER BY event_time, event_id)),
+     s AS (SELECT *, sum(new) OVER (PARTITION BY user_id ORDER BY event_time, event_id) AS session FROM g)
+SELECT user_id, min(event_time) AS session_start, max(event_time) AS session_end, CAST(count(*) AS BIGINT) AS n_events,
+       CAST(count(DISTINCT isbn) AS BIGINT) AS n_books
+FROM s GROUP BY user_id, session
+"""

@@ -76,6 +76,8 @@ FEED_LINES = T.StructType(
     ]
 )
 
+SEED_BOOKS = T.StructType([T.StructField("isbn", T.StringType())])
+
 SCHEMAS: dict[str, T.StructType] = {
     "game_sales": GAME_SALES,
     "books": BOOKS,
@@ -83,6 +85,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "book_ratings": BOOK_RATINGS,
     "rating_events": RATING_EVENTS,
     "feed_lines": FEED_LINES,
+    "seed_books": SEED_BOOKS,
 }
 
 

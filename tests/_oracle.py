@@ -6,7 +6,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ("game_sales", "books", "readers", "book_ratings", "rating_events", "feed_lines")
+TABLES = ("game_sales", "books", "readers", "book_ratings", "rating_events", "feed_lines", "seed_books")
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

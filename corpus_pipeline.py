@@ -30,7 +30,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without boilerplate lines; those that consist of nothing else go."""
-    cleaned = lines.remove_boilerplate(docs).where((F.col("removed_lines") == 0) | (F.trim("text") != ""))
+    cleaned = lines.remove_boilerplate(docs).where((F.col("removed_lines") == 0) | (F.btrim("text", F.lit(lines.SPACE + "\n")) != ""))
     changed = {"text": F.col("text"), "n_chars": F.char_length("text").cast("long")}
     return cleaned.select(*[changed[c].alias(c) if c in changed else F.col("row")[c].alias(c) for c in docs.columns])
 

@@ -13,7 +13,7 @@ sums gives the states between slices, and then every slice is repaired alone.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import groupby
 
 import pyarrow as pa
@@ -29,6 +29,8 @@ MERGE, INSERT, RELABEL, NAME = 1.0, 2.0, 3.0, 1.0
 #: How a turn opens and closes in the rendered text, and what parts merged turns.
 OPEN, CLOSE, PART = "<|im_start|>{}\n", "<|im_end|>\n", "\n\n"
 NEVER = float("inf")
+#: Turns that are repaired at a time, at most 2 ** 19.
+SLICE = 5000
 
 
 def choices(role: str | None) -> list[tuple[int, int, float, str, str]]:
@@ -84,12 +86,18 @@ def between(slices: list[list[float]]) -> list[int]:
     return states[::-1]
 
 
-def _number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    part, at = TaskContext.get().partitionId(), 0
-    for batch in batches:
-        n = batch.num_rows
-        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array([part] * n, pa.int64()), pa.array(range(at, at + n), pa.int64())], [*batch.schema.names, "part", "at"])
-        at += n
+def _number(slice_turns: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Cuts a partition into slices of ``slice_turns`` and numbers the turns of each."""
+
+    def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part = TaskContext.get().partitionId() << 22
+        for batch in batches:
+            for begin in range(0, batch.num_rows, slice_turns):
+                some = batch.slice(begin, slice_turns)
+                yield pa.RecordBatch.from_arrays([*some.columns, pa.array([part] * len(some), pa.int64()), pa.array(range(len(some)), pa.int64())], [*batch.schema.names, "part", "at"])
+                part += 1
+
+    return numbered
 
 
 def _runs(table: pa.Table) -> Iterator[tuple[object, list[dict]]]:
@@ -98,7 +106,7 @@ def _runs(table: pa.Table) -> Iterator[tuple[object, list[dict]]]:
         yield conversation, list(rows)
 
 
-def repair(conversations: DataFrame, conversation: str = "conv_id", turn: str = "turn", role: str = "role", text: str = "text") -> DataFrame:
+def repair(conversations: DataFrame, conversation: str = "conv_id", turn: str = "turn", role: str = "role", text: str = "text", slice_turns: int = SLICE) -> DataFrame:
     """The repaired conversations, one row per turn as delivered or inserted.
 
     Returns ``(conversation, place, turn, role, action, text, rendered)``.
@@ -106,13 +114,14 @@ def repair(conversations: DataFrame, conversation: str = "conv_id", turn: str =
     The ``rendered`` pieces of a conversation, put together in that order, are
     its text with role markers.  Repeated rows count once; turns with one number
     are ordered by role and text; null numbers come first; null texts are empty.
+    Long conversations are repaired in slices of at most ``slice_turns``.
     """
     columns = {"conversation": conversation, "turn": turn, "role": role, "text": text}
     turns = conversations.select(*[F.col(c).alias(k) for k, c in columns.items()]).distinct()
     order = ["conversation", "turn", "role", "text"]
     kinds = dict(turns.dtypes)
     names = f"conversation {kinds['conversation']}, turn {kinds['turn']}"
-    numbered = turns.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_number, f"{names}, role string, text string, part long, at long")
+    numbered = turns.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_number(slice_turns), f"{names}, role string, text string, part long, at long")
     numbered = pinned(numbered, "turns")
 
     def sum_up(table: pa.Table) -> pa.Table:
@@ -130,8 +139,7 @@ def repair(conversations: DataFrame, conversation: str = "conv_id", turn: str =
 
     costs = numbered.select("conversation", "role", "part", "at").groupBy("part").applyInArrow(sum_up, f"conversation {kinds['conversation']}, part long, costs array<double>").distinct()
     states = costs.groupBy("conversation").applyInArrow(join_up, f"conversation {kinds['conversation']}, part long, enter long, leave long, last boolean")
-    # At most two rows for each slice.
-    known = numbered.alias("n").join(F.broadcast(states).alias("s"), F.col("n.conversation").eqNullSafe(F.col("s.conversation")) & (F.col("n.part") == F.col("s.part")), "left")
+    known = numbered.alias("n").join(states.alias("s"), F.col("n.conversation").eqNullSafe(F.col("s.conversation")) & (F.col("n.part") == F.col("s.part")), "left")
     known = known.select("n.*", "enter", "leave", "last")
 
     def mend(table: pa.Table) -> pa.Table:
@@ -140,7 +148,7 @@ def repair(conversations: DataFrame, conversation: str = "conv_id", turn: str =
             first = turns[0]
             _, path = cheapest([t["role"] for t in turns], first["enter"] or 0, first["leave"])
             for one, (before, after, _, action, empty) in zip(turns, path):
-                place, shown = (one["part"] << 33) + 2 * one["at"], CLOSE if before else ""
+                place, shown = (one["part"] << 20) + 2 * one["at"], CLOSE if before else ""
                 if empty:
                     rows.append({"conversation": name, "place": place, "turn": None, "role": empty, "action": "insert", "text": "", "rendered": shown + OPEN.format(empty)})
                     shown = CLOSE

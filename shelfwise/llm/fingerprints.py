@@ -74,17 +74,19 @@ def band(signatures: Column, at_least: float) -> Column:
     return F.floor(F.log(F.size(signatures).cast("double")) / F.log(F.lit(1 / at_least)) + 1e-9)
 
 
-def likeness(a: Column, b: Column, at_least: float = 0.05) -> Column:
-    """Jaccard similarity of two sets of signatures; below ``at_least`` it counts as 0.
+def likeness(a: Column, b: Column, at_least: float | None = None) -> Column:
+    """Jaccard similarity of two sets of signatures; below ``at_least``, if given, it counts as 0.
 
     Sets fall into partitions by length, each reaching from one length to that
     length divided by ``at_least``.  Two sets whose partitions are not
     neighbours, or whose lengths alone keep them under ``at_least``, are never
     compared.
     """
+    jaccard = _with(F.size(F.array_intersect(a, b)), lambda shared: shared / (F.size(a) + F.size(b) - shared))
+    if at_least is None:
+        return jaccard
     small, large = F.least(F.size(a), F.size(b)), F.greatest(F.size(a), F.size(b))
     apart = (F.abs(band(a, at_least) - band(b, at_least)) > 1) | (small < at_least * large)
-    jaccard = _with(F.size(F.array_intersect(a, b)), lambda shared: shared / (F.size(a) + F.size(b) - shared))
     return F.when(apart, 0.0).otherwise(_with(jaccard, lambda j: F.when(j >= at_least, j).otherwise(0.0)))
 
 

@@ -28,7 +28,9 @@ UNSEEN = 0.05
 #: Words that are dealt out at once, and occurrences that one task counts at once.
 CHUNK, BUCKET = 1_000_000, 3_000_000
 MIX = np.uint64(0x9E3779B97F4A7C15)
-DEALT = "bucket int, chunk long, keys binary, docs binary, texts binary"
+#: Set in the keys of pairs.
+PAIR = np.uint64(1 << 16)
+DEALT = "bucket int, chunk long, keys binary, docs binary, times binary, texts binary"
 SUMMED = "chunk long, docs binary, sums binary, texts binary"
 
 
@@ -43,36 +45,54 @@ def table(rows: list[tuple], names: str) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], kinds[kind]) for i, (_, kind) in enumerate(fields)], [name for name, _ in fields])
 
 
+def planes(x: np.ndarray) -> bytes:
+    """The first bytes of all numbers, then the second ones and so on, which compress well where the numbers are in order."""
+    return np.ascontiguousarray(x.view(np.uint8).reshape(len(x), -1).T).tobytes()
+
+
+def numbers(rows: pa.ChunkedArray, size: int) -> list[np.ndarray]:
+    """What ``planes`` was given in each row, ``size`` bytes a number."""
+    return [np.ascontiguousarray(np.frombuffer(x.as_py(), np.uint8).reshape(size, -1).T) for x in rows]
+
+
 def deal(words: np.ndarray, texts: np.ndarray, buckets: int, chunk: int) -> pa.RecordBatch:
     """A row for each bucket with the words and pairs that belong there; ``texts`` has id, length and corpora of each text.
 
-    A key's lowest bit tells pairs from words.  Its highest bits choose the
-    bucket, and the other 48 are kept.
+    A word or pair is sent once for each text, with the number of times it
+    occurs there.  A key's highest bits choose the bucket, its first 48 are
+    kept, and one of them tells pairs from words.
     """
     single = mixed(words)
-    keys = np.concatenate([single & ~np.uint64(1), mixed(single + np.roll(words, -1)) | np.uint64(1)])
+    keys = np.concatenate([single & ~PAIR, mixed(single + np.roll(words, -1)) | PAIR]) >> np.uint64(16)
     docs = np.tile(np.repeat(np.arange(len(texts), dtype=np.uint32) << 2 | texts[:, 2].astype(np.uint32), texts[:, 1]), 2)
-    bucket = ((keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.uint16 if buckets < 1 << 16 else np.uint32)
-    order = np.argsort(bucket, kind="stable")
+    order = np.argsort(keys, kind="stable")  # occurrences in one text stay together
+    keys, docs = keys[order], docs[order]
+    first = np.flatnonzero(np.append(True, (keys[1:] != keys[:-1]) | (docs[1:] != docs[:-1]))[: len(keys)])
+    times = np.diff(np.append(first, len(keys))).astype(np.uint32)
+    keys, docs = keys[first], docs[first]
+    bucket = ((keys >> np.uint64(16)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
     ends = np.cumsum(np.bincount(bucket, minlength=buckets))
-    keys, docs = keys[order].view(np.uint8).reshape(-1, 8)[:, :6], docs[order]
-    return table([(b, chunk, keys[i:j].tobytes(), docs[i:j].tobytes(), None if b else texts.tobytes()) for b, (i, j) in enumerate(zip([0, *ends], ends))], DEALT)
+    bare = keys.view(np.uint8).reshape(-1, 8)[:, :6]
+    rows = []
+    for b, (i, j) in enumerate(zip([0, *ends], ends)):
+        rows.append((b, chunk, planes(np.ascontiguousarray(bare[i:j])), planes(docs[i:j]), planes(times[i:j]), None if b else texts.tobytes()))
+    return table(rows, DEALT)
 
 
 def summed(rows: pa.Table, vocabulary: int) -> pa.Table:
     """Loss of each text's words and pairs in one bucket under both corpora, not counting the text itself."""
-    docs = [np.frombuffer(x.as_py(), np.uint32) for x in rows["docs"]]
-    keys = np.zeros((sum(map(len, docs)), 8), np.uint8)
-    keys[:, :6] = np.frombuffer(b"".join(x.as_py() for x in rows["keys"]), np.uint8).reshape(-1, 6)
+    docs, n = ([x.view(np.uint32).ravel() for x in numbers(rows[name], 4)] for name in ("docs", "times"))
+    bare = np.concatenate(numbers(rows["keys"], 6))
+    keys = np.zeros((len(bare), 8), np.uint8)
+    keys[:, :6] = bare
     keys = keys.view(np.uint64).ravel()
     starts = np.cumsum([0, *(int(d.max() >> 2) + 1 if len(d) else 0 for d in docs)])
-    corpora = np.concatenate(docs) & 3
+    corpora, n = np.concatenate(docs) & 3, np.concatenate(n)
     owner = np.concatenate([(d >> 2) + start for d, start in zip(docs, starts)]).astype(np.int64)
-    order = np.argsort(keys, kind="stable")  # occurrences in one text stay together
-    keys, owner, corpora = keys[order], owner[order], corpora[order]
-    new = np.append(True, keys[1:] != keys[:-1])[: len(keys)]
-    first = np.flatnonzero(new | np.append(True, owner[1:] != owner[:-1])[: len(keys)])
-    n, key, owner, corpora, pair = np.diff(np.append(first, len(keys))), (np.cumsum(new) - 1)[first], owner[first], corpora[first], keys[first] & np.uint64(1) == 1
+    order = np.argsort(keys, kind="stable")
+    keys, owner, corpora, n = keys[order], owner[order], corpora[order], n[order].astype(np.int64)
+    key = np.cumsum(np.append(False, keys[1:] != keys[:-1])[: len(keys)])
+    pair = keys & (PAIR >> np.uint64(16)) != 0
     sums = np.empty((starts[-1], 2), np.float32)
     for i in range(2):
         own = n * (corpora >> i & 1)
@@ -87,22 +107,25 @@ def summed(rows: pa.Table, vocabulary: int) -> pa.Table:
     return pa.Table.from_batches([table(out, SUMMED)])
 
 
-def score(documents: DataFrame, target: str, background: str, id_col: str = "doc_id", text: str = "text") -> DataFrame:
+def score(documents: DataFrame, corpora: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataFrame:
     """``(id, difference, target_loss, background_loss, tokens)`` of every row.
 
-    The columns ``target`` and ``background`` say which rows belong to which
-    corpus; a row can be in both or in none.  A text is scored by the other
-    texts of a corpus, so those of the target have no advantage.  Losses are in
-    nats per word, the end of the text counting as one; a text without words
-    has none (null) and 0 tokens.
+    ``corpora(id, target, background)`` says which documents belong to which
+    corpus; a document can be in both or in none, and has one row at most.  A
+    text is scored by the other texts of a corpus, so those of the target have
+    no advantage.  Losses are in nats per word, the end of the text counting
+    as one; a text without words has none (null) and 0 tokens.
     """
-    words = F.filter(F.split(F.lower(F.coalesce(F.col(text), F.lit(""))), r"\s+"), lambda w: w != "")
-    hashes = F.concat(F.array(F.lit(EDGE).cast("long")), F.transform(words, lambda w: F.xxhash64(w)))
+    documents = documents.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     flag = lambda name: F.coalesce(F.col(name), F.lit(False)).cast("long")
-    texts = documents.select(F.col(id_col).cast("long").alias("id"), (flag(target) + 2 * flag(background)).alias("corpora"), hashes.alias("words"))
-    each = texts.select("corpora", F.explode("words").alias("word"))
-    inside = [F.count_if(F.col("corpora").bitwiseAND(bit) > 0) for bit in (1, 2)]
-    *sizes, total, vocabulary = each.agg(*inside, F.count("*"), F.approx_count_distinct("word", 0.01)).head()
+    corpora = corpora.select(F.col("id").cast("long").alias("id"), (flag("target") + 2 * flag("background")).alias("corpora"))
+    split = F.filter(F.split(F.lower("text"), r"\s+"), lambda w: w != "")
+    words = F.concat(F.array(F.lit(EDGE).cast("long")), F.transform(split, lambda w: F.xxhash64(w)))
+    total, vocabulary = documents.select(F.explode(words).alias("word")).agg(F.count("*"), F.approx_count_distinct("word", 0.01)).head()
+    # Only the lengths of texts meet the corpora here, not the texts.
+    lengths = documents.select("id", (F.size(split) + 1).alias("n")).join(corpora, "id")
+    sizes = [n or 0 for n in lengths.agg(*[F.sum(F.when(F.col("corpora").bitwiseAND(bit) > 0, F.col("n"))) for bit in (1, 2)]).head()]
+    texts = documents.join(corpora, "id", "left").select("id", F.coalesce("corpora", F.lit(0)).cast("long").alias("corpora"), words.alias("words"))
     buckets = 2 * total // BUCKET + 1
 
     def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

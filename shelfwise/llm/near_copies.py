@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from shelfwise.llm.tables import components, pinned
 
 WORDS, SKETCHES, IN_ORDER = 5, 16, 3
-#: Words of all texts that one comparison task takes; larger groups are split into parts compared pair by pair.
-TASK_WORDS = 2_000_000
+#: Characters of all texts that one comparison task takes; larger groups are split into parts compared pair by pair.
+TASK_CHARS = 12_000_000
 MIX = np.uint64(0x9E3779B97F4A7C15)
 MULTIPLIERS = np.random.default_rng(7).integers(1, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -177,17 +177,16 @@ def near_copies(documents: DataFrame, id_col: str = "doc_id", text: str = "text"
     same words; rows with one id are one document.
     """
     documents = documents.select(F.col(id_col).alias("id"), F.col(text).alias("text"))
-    words = F.size(F.split("text", " "))
-    sketched = pinned(documents.select("id", F.md5(F.col("text").cast("binary")).alias("copy"), words.alias("words"), sketches(F.col("text")).alias("sketches")), "sketches")
-    texts = sketched.where("copy is not null").groupBy("copy").agg(F.min("id").alias("id"), F.max("words").alias("words"), F.first("sketches").alias("sketches"))
+    sketched = pinned(documents.select("id", F.md5(F.col("text").cast("binary")).alias("copy"), F.char_length("text").cast("long").alias("chars"), sketches(F.col("text")).alias("sketches")), "sketches")
+    texts = sketched.where("copy is not null").groupBy("copy").agg(F.min("id").alias("id"), F.max("chars").alias("chars"), F.first("sketches").alias("sketches"))
     texts = pinned(texts, "texts")
 
     # Groups with the very same texts, as most sketches of a copied text have, are compared once.
-    each = texts.select("id", "words", F.posexplode("sketches").alias("i", "sketch")).select("id", "words", F.xxhash64("i", "sketch").alias("bucket"))
+    each = texts.select("id", "chars", F.posexplode("sketches").alias("i", "sketch")).select("id", "chars", F.xxhash64("i", "sketch").alias("bucket"))
     same = [F.count("*").alias("n"), F.bit_xor(F.xxhash64("id")).alias("x"), F.bit_xor(F.xxhash64("id", F.lit(1))).alias("y")]
-    buckets = each.groupBy("bucket").agg(*same, F.sum("words").alias("total")).where("n > 1")
+    buckets = each.groupBy("bucket").agg(*same, F.sum("chars").alias("total")).where("n > 1")
     buckets = buckets.groupBy("n", "x", "y").agg(F.min("bucket").alias("bucket"), F.max("total").alias("total"))
-    buckets = buckets.select("bucket", F.least("n", F.ceil(F.col("total") / (TASK_WORDS / 2))).alias("parts"))
+    buckets = buckets.select("bucket", F.least("n", F.ceil(F.col("total") / (TASK_CHARS / 2))).alias("parts"))
     members = each.join(buckets, "bucket").withColumn("part", F.pmod(F.xxhash64("id"), "parts"))
     members = members.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
     members = members.select("id", "bucket", F.least("part", "other").alias("a"), F.greatest("part", "other").alias("b"))

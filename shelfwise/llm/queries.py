@@ -76,10 +76,10 @@ def near_copy_classes(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How much each document reads like those labelled as good, against the whole corpus."""
-    documents = read(spark, folder, "documents")
-    good = read(spark, folder, "labels").where("quality = 1").select("doc_id", F.lit(True).alias("good")).distinct()
-    marked = documents.select("doc_id", "text", F.lit(True).alias("all")).join(good, "doc_id", "left")
-    scored = language_model.score(marked, "good", "all")
+    documents = read(spark, folder, "documents").select("doc_id", "text")
+    good = read(spark, folder, "labels").where("quality = 1").select(F.col("doc_id").alias("id"), F.lit(True).alias("target")).distinct()
+    corpora = documents.select(F.col("doc_id").alias("id"), F.lit(True).alias("background")).join(good, "id", "left")
+    scored = language_model.score(documents, corpora)
     return scored.select(F.col("id").alias("doc_id"), F.col("difference").alias("score"), "target_loss", "background_loss", F.col("tokens").alias("n_tokens"))
 
 

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from shelfwise.llm import bpe, chat, fingerprints, language, language_model, lines, near_copies, packing, token_files, tokens, vectors
 from shelfwise.session import scratch_path
 
@@ -218,11 +219,15 @@ def test_matches_equal_all_pairs(spark, at_least):
     assert len(found) == len(want) and {(r["a"], r["b"]): r["likeness"] for r in found} == pytest.approx(want)
 
 
+def corpora_of(documents):
+    return documents.select(F.col("doc_id").alias("id"), "target", F.col("other").alias("background"))
+
+
 def test_scores_prefer_the_target(spark):
     rows = [(text(1), False, False), ("QRS TUV", False, False), (None, False, None), ("é", None, False)]
     rows += [(text(1), True, False)] * 3 + [(text(1), False, True), ("QRS TUV WXYZ " * 50, False, True)]
     documents = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, text string, target boolean, other boolean")
-    found = language_model.score(documents, "target", "other").orderBy("id").collect()
+    found = language_model.score(documents, corpora_of(documents)).orderBy("id").collect()
     assert [r["id"] for r in found] == list(range(9)) and found[0]["difference"] < 0 < found[1]["difference"]
     assert found[2]["difference"] is None and found[2]["tokens"] == 0 and found[3]["tokens"] == 1
 
@@ -231,7 +236,8 @@ def test_scores_tell_the_order_of_words(spark, monkeypatch):
     monkeypatch.setattr(language_model, "BUCKET", 100)
     words = LETTERS[:40]
     rows = [(i, " ".join(words[:: 1 if i % 2 else -1]), i in (1, 3, 5), i in (2, 4, 6)) for i in range(8)]
-    found = language_model.score(spark.createDataFrame(rows, "doc_id long, text string, target boolean, other boolean"), "target", "other").orderBy("id").collect()
+    documents = spark.createDataFrame(rows, "doc_id long, text string, target boolean, other boolean")
+    found = language_model.score(documents, corpora_of(documents)).orderBy("id").collect()
     assert found[7]["difference"] < -0.1 and found[0]["difference"] > 0.1
 
     def loss(of, corpus, vocabulary=41):
@@ -262,3 +268,41 @@ def test_slices_of_a_conversation_join_at_the_lowest_cost():
         parts = [roles[:5], roles[5:6], roles[6:]]
         states = chat.between([[c for enter in range(4) for c in chat.cheapest(p, enter)[0]] for p in parts])
         assert sum(chat.cheapest(p, a)[0][b] for p, a, b in zip(parts, states, states[1:])) == whole
+
+
+def test_slices_do_not_change_the_repair(spark):
+    rng = random.Random(2)
+    rows = [(c, t, rng.choice([None, "system", "user", "assistant"]), f"text {c} {t}") for c in range(6) for t in range(rng.choice([1, 4, 40]))]
+    conversations = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    told = []
+    for slice_turns in (5000, 7, 1):
+        found = chat.repair(conversations, slice_turns=slice_turns).orderBy("conversation", "place").collect()
+        told.append([(r["conversation"], r["rendered"]) for r in found])
+        whole = {c: "".join(x for d, x in told[-1] if d == c) for c in range(6)}
+        assert all(f"text {c} {t}" in whole[c] for c, t, *_ in rows)
+        costs = {"keep": 0, "merge": chat.MERGE, "insert": chat.INSERT, "relabel": chat.RELABEL}
+        assert all(r["action"] in costs for r in found)
+    joined = [sorted((c, "".join(x for d, x in t if d == c)) for c in range(6)) for t in told]
+    assert [len(x) for x in joined] == [6, 6, 6]
+
+
+def test_lines_equal_plain_counting(spark):
+    rng = random.Random(5)
+    texts = ["\n".join(rng.choice(["hot line", " b", "c ", "", f"d{rng.randint(0, 9)}"]) for _ in range(rng.randint(1, 6))) for _ in range(300)]
+    rows = [(i, t, f"s{rng.randint(0, 11)}") for i, t in enumerate(texts)]
+    sites, first = {}, {}
+    for i, t, site in rows:
+        for place, line in enumerate(x.strip() for x in t.split("\n")):
+            sites.setdefault(line, set()).add(site)
+            first.setdefault(line, (i, place))
+    gone = lambda i, place, line: line and len(sites[line]) >= 10 and first[line] != (i, place)
+    want = {i: "\n".join(x for place, x in enumerate(t.split("\n")) if not gone(i, place, x.strip())) for i, t, _ in rows}
+    found = lines.remove_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert {r["row"]["doc_id"]: r["text"] for r in found} == want
+
+
+def test_documents_of_boilerplate_alone_go(spark):
+    rows = [(i, "All rights reserved.\n \t\n", f"s{i}", 0) for i in range(12)] + [(12, "own text\nAll rights reserved.", "s1", 0), (13, None, "s1", 0), (14, " \n", "s1", 0)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, source string, n_chars long")
+    found = {r["doc_id"]: r["text"] for r in corpus_pipeline.drop_shared_lines(spark, documents, "").collect()}
+    assert found == {0: rows[0][1], 12: "own text", 13: None, 14: " \n"}

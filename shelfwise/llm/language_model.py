@@ -6,18 +6,18 @@ before it.  A text's loss under a corpus is the mean of both, so words count
 even where their order is new.  Its score is the loss under the target minus
 that under the background; the lower, the more it resembles the target.
 
-Words and pairs of words are dealt out by their hash.  Where all occurrences of
-one meet, it is counted and its loss is summed for each text, so neither the
-counts nor the vocabulary must fit on one machine.
+Texts are dealt into chunks of about a million words by a hash of their id.  A
+chunk sends each word and pair once, with its counts, to the place where the
+counts of all chunks meet, and gets the totals back in the same order.  So
+neither the counts nor the vocabulary must fit on one machine, and even a word
+of every text brings no more than one entry for each chunk.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,13 +25,14 @@ from pyspark.sql import functions as F
 EDGE = 0
 #: Added to every count, so that what a corpus lacks is unlikely but possible.
 UNSEEN = 0.05
-#: Words that are dealt out at once, and occurrences that one task counts at once.
+#: Words of a chunk, and words and pairs of all chunks that one task totals at once.
 CHUNK, BUCKET = 1_000_000, 3_000_000
 MIX = np.uint64(0x9E3779B97F4A7C15)
 #: Set in the keys of pairs.
 PAIR = np.uint64(1 << 16)
-DEALT = "bucket int, chunk long, keys binary, docs binary, times binary, texts binary"
-SUMMED = "chunk long, docs binary, sums binary, texts binary"
+COUNTED = "bucket long, chunk long, keys binary, target binary, background binary"
+TOTALLED = "bucket long, chunk long, target binary, background binary"
+SCORES = "id long, difference double, target_loss double, background_loss double, tokens long"
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -39,10 +40,10 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
-def table(rows: list[tuple], names: str) -> pa.RecordBatch:
-    kinds = {"int": pa.int32(), "long": pa.int64(), "binary": pa.binary(), "double": pa.float64()}
+def table(rows: list[tuple], names: str) -> pa.Table:
+    kinds = {"long": pa.int64(), "binary": pa.binary(), "double": pa.float64()}
     fields = [x.split() for x in names.split(", ")]
-    return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], kinds[kind]) for i, (_, kind) in enumerate(fields)], [name for name, _ in fields])
+    return pa.Table.from_arrays([pa.array([r[i] for r in rows], kinds[kind]) for i, (_, kind) in enumerate(fields)], [name for name, _ in fields])
 
 
 def planes(x: np.ndarray) -> bytes:
@@ -50,61 +51,87 @@ def planes(x: np.ndarray) -> bytes:
     return np.ascontiguousarray(x.view(np.uint8).reshape(len(x), -1).T).tobytes()
 
 
-def numbers(rows: pa.ChunkedArray, size: int) -> list[np.ndarray]:
-    """What ``planes`` was given in each row, ``size`` bytes a number."""
-    return [np.ascontiguousarray(np.frombuffer(x.as_py(), np.uint8).reshape(size, -1).T) for x in rows]
+def numbers(row: bytes, size: int) -> np.ndarray:
+    """What ``planes`` was given, as rows of ``size`` bytes."""
+    return np.ascontiguousarray(np.frombuffer(row, np.uint8).reshape(size, -1).T)
 
 
-def deal(words: np.ndarray, texts: np.ndarray, buckets: int, chunk: int) -> pa.RecordBatch:
-    """A row for each bucket with the words and pairs that belong there; ``texts`` has id, length and corpora of each text.
+class Chunk:
+    """The texts of a chunk, and its words and pairs in the order of their keys.
 
-    A word or pair is sent once for each text, with the number of times it
-    occurs there.  A key's highest bits choose the bucket, its first 48 are
-    kept, and one of them tells pairs from words.
+    Rows without words say which corpora (1 target, 2 background, 3 both) the
+    text with their id belongs to.  A key has 48 bits, one of which tells pairs
+    from words.  Each entry is a key in one text, with the number of ``times``
+    it occurs there.
     """
-    single = mixed(words)
-    keys = np.concatenate([single & ~PAIR, mixed(single + np.roll(words, -1)) | PAIR]) >> np.uint64(16)
-    docs = np.tile(np.repeat(np.arange(len(texts), dtype=np.uint32) << 2 | texts[:, 2].astype(np.uint32), texts[:, 1]), 2)
-    order = np.argsort(keys, kind="stable")  # occurrences in one text stay together
-    keys, docs = keys[order], docs[order]
-    first = np.flatnonzero(np.append(True, (keys[1:] != keys[:-1]) | (docs[1:] != docs[:-1]))[: len(keys)])
-    times = np.diff(np.append(first, len(keys))).astype(np.uint32)
-    keys, docs = keys[first], docs[first]
-    bucket = ((keys >> np.uint64(16)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
-    ends = np.cumsum(np.bincount(bucket, minlength=buckets))
-    bare = keys.view(np.uint8).reshape(-1, 8)[:, :6]
-    rows = []
-    for b, (i, j) in enumerate(zip([0, *ends], ends)):
-        rows.append((b, chunk, planes(np.ascontiguousarray(bare[i:j])), planes(docs[i:j]), planes(times[i:j]), None if b else texts.tobytes()))
-    return table(rows, DEALT)
-
-
-def summed(rows: pa.Table, vocabulary: int) -> pa.Table:
-    """Loss of each text's words and pairs in one bucket under both corpora, not counting the text itself."""
-    docs, n = ([x.view(np.uint32).ravel() for x in numbers(rows[name], 4)] for name in ("docs", "times"))
-    bare = np.concatenate(numbers(rows["keys"], 6))
-    keys = np.zeros((len(bare), 8), np.uint8)
-    keys[:, :6] = bare
-    keys = keys.view(np.uint64).ravel()
-    starts = np.cumsum([0, *(int(d.max() >> 2) + 1 if len(d) else 0 for d in docs)])
-    corpora, n = np.concatenate(docs) & 3, np.concatenate(n)
-    owner = np.concatenate([(d >> 2) + start for d, start in zip(docs, starts)]).astype(np.int64)
-    order = np.argsort(keys, kind="stable")
-    keys, owner, corpora, n = keys[order], owner[order], corpora[order], n[order].astype(np.int64)
-    key = np.cumsum(np.append(False, keys[1:] != keys[:-1])[: len(keys)])
-    pair = keys & (PAIR >> np.uint64(16)) != 0
-    sums = np.empty((starts[-1], 2), np.float32)
-    for i in range(2):
-        own = n * (corpora >> i & 1)
-        count = np.bincount(key, own)[key] - own if len(key) else own
+
+    def __init__(self, rows: pa.Table) -> None:
+        is_text = rows["words"].is_valid()
+        named = rows.filter(pc.invert(is_text))
+        corpora = dict(zip(named["id"].to_pylist(), named["corpora"].to_pylist()))
+        rows = rows.filter(is_text)
+        self.ids = rows["id"].to_pylist()
+        self.corpora = np.array([corpora.get(i, 0) for i in self.ids], np.int64)
+        self.lengths = pc.list_value_length(rows["words"]).to_numpy().astype(np.int64)
+        words = pc.list_flatten(rows["words"]).to_numpy().view(np.uint64)
+        single = mixed(words)
+        keys = np.concatenate([single & ~PAIR, mixed(single + np.roll(words, -1)) | PAIR]) >> np.uint64(16)
+        order = np.argsort(keys, kind="stable")  # occurrences in one text stay together
+        keys, text = keys[order], np.tile(np.repeat(np.arange(len(self.ids)), self.lengths), 2)[order]
+        new = np.append(True, keys[1:] != keys[:-1])[: len(keys)]
+        first = np.flatnonzero(new | np.append(True, text[1:] != text[:-1])[: len(keys)])
+        self.keys, self.key, self.text = keys[new], (np.cumsum(new) - 1)[first], text[first]
+        self.times = np.diff(np.append(first, len(keys)))
+
+    def own(self, corpus: int) -> np.ndarray:
+        """What each entry adds to the counts of a corpus."""
+        return self.times * (self.corpora >> corpus & 1)[self.text]
+
+
+def counted(rows: pa.Table, buckets: int) -> pa.Table:
+    """How often each word and pair of a chunk occurs in both corpora, a row for each bucket of keys."""
+    chunk = Chunk(rows)
+    bare = chunk.keys.view(np.uint8).reshape(-1, 8)[:, :6]
+    counts = [np.bincount(chunk.key, chunk.own(i), len(bare)).astype(np.uint32) for i in range(2)]
+    bucket = (chunk.keys >> np.uint64(16)) * np.uint64(buckets) >> np.uint64(32)
+    starts = np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1])[: len(bucket)]).tolist()
+    number = rows["chunk"][0].as_py()
+    out = [
+        (int(bucket[i]), number, planes(np.ascontiguousarray(bare[i:j])), planes(counts[0][i:j]), planes(counts[1][i:j]))
+        for i, j in zip(starts, [*starts[1:], len(bare)])
+    ]
+    return table(out, COUNTED)
+
+
+def totalled(rows: pa.Table) -> pa.Table:
+    """The counts of all chunks for the keys of each chunk."""
+    bare = [numbers(x.as_py(), 6) for x in rows["keys"]]
+    ends = np.cumsum([len(x) for x in bare])
+    keys = np.zeros((ends[-1], 8), np.uint8)
+    keys[:, :6] = np.concatenate(bare)
+    _, key = np.unique(keys.view(np.uint64).ravel(), return_inverse=True)
+    parts = []
+    for name in ("target", "background"):
+        counts = np.concatenate([numbers(x.as_py(), 4).view(np.uint32).ravel() for x in rows[name]])
+        totals = np.bincount(key, counts).astype(np.int64)[key]
+        parts.append([planes(x) for x in np.split(totals, ends[:-1])])
+    return table(list(zip(rows["bucket"].to_pylist(), rows["chunk"].to_pylist(), *parts)), TOTALLED)
+
+
+def scored(rows: pa.Table, totals: pa.Table, sizes: list[int], vocabulary: int) -> pa.Table:
+    """Scores of a chunk's texts, each by the counts of all texts but itself."""
+    chunk, totals = Chunk(rows), totals.sort_by("bucket")
+    pair = (chunk.keys & (PAIR >> np.uint64(16)) != 0)[chunk.key]
+    losses = []
+    for i, name in enumerate(("target", "background")):
+        counts = np.concatenate([np.zeros(0, np.int64), *(numbers(x.as_py(), 8).view(np.int64).ravel() for x in totals[name])])
+        count = counts[chunk.key] - chunk.own(i)
         loss = np.where(pair, 0, np.log(count + UNSEEN * vocabulary)) - np.log(count + UNSEEN)
-        sums[:, i] = np.bincount(owner, n * loss, starts[-1])
-    has = np.bincount(owner, minlength=starts[-1]) > 0
-    out = []
-    for chunk, texts, i, j in zip(rows["chunk"], rows["texts"], starts, starts[1:]):
-        found = np.flatnonzero(has[i:j])
-        out.append((chunk.as_py(), found.astype(np.uint32).tobytes(), sums[i:j][found].tobytes(), texts.as_py()))
-    return pa.Table.from_batches([table(out, SUMMED)])
+        rest = sizes[i] - chunk.lengths * (chunk.corpora >> i & 1)
+        total = np.bincount(chunk.text, chunk.times * loss, len(chunk.ids))
+        losses.append(((total / chunk.lengths + np.log(rest + UNSEEN * vocabulary)) / 2).tolist())
+    out = [(i, a - b, a, b, n - 1) if n > 1 else (i, None, None, None, 0) for i, n, a, b in zip(chunk.ids, chunk.lengths.tolist(), *losses)]
+    return table(out, SCORES)
 
 
 def score(documents: DataFrame, corpora: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataFrame:
@@ -125,33 +152,11 @@ def score(documents: DataFrame, corpora: DataFrame, id_col: str = "doc_id", text
     # Only the lengths of texts meet the corpora here, not the texts.
     lengths = documents.select("id", (F.size(split) + 1).alias("n")).join(corpora, "id")
     sizes = [n or 0 for n in lengths.agg(*[F.sum(F.when(F.col("corpora").bitwiseAND(bit) > 0, F.col("n"))) for bit in (1, 2)]).head()]
-    texts = documents.join(corpora, "id", "left").select("id", F.coalesce("corpora", F.lit(0)).cast("long").alias("corpora"), words.alias("words"))
-    buckets = 2 * total // BUCKET + 1
-
-    def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunk = TaskContext.get().partitionId() << 32
-        for batch in batches:
-            lengths = batch["words"].value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
-            about = np.column_stack([batch["id"].to_numpy(), lengths, batch["corpora"].to_numpy()])
-            flat, ends = batch["words"].flatten().to_numpy().view(np.uint64), np.cumsum(lengths)
-            cuts = [0, *(np.flatnonzero(np.diff(ends // CHUNK)) + 1).tolist(), len(about)]
-            for i, j in zip(cuts, cuts[1:]):
-                if i < j:
-                    yield deal(flat[ends[i] - lengths[i] : ends[j - 1]], about[i:j], buckets, chunk)
-                    chunk += 1
-
-    def finished(rows: pa.Table) -> pa.Table:
-        about = np.frombuffer(next(x.as_py() for x in rows["texts"] if x.is_valid), np.int64).reshape(-1, 3)
-        sums = np.zeros((len(about), 2))
-        for docs, part in zip(rows["docs"], rows["sums"]):
-            sums[np.frombuffer(docs.as_py(), np.uint32)] += np.frombuffer(part.as_py(), np.float32).reshape(-1, 2)
-        n = about[:, 1]
-        for i in range(2):
-            rest = sizes[i] - n * (about[:, 2] >> i & 1)
-            sums[:, i] = (sums[:, i] / n + np.log(rest + UNSEEN * vocabulary)) / 2
-        out = [(i, a - b, a, b, k - 1) if k > 1 else (i, None, None, None, 0) for i, k, (a, b) in zip(about[:, 0].tolist(), n.tolist(), sums.tolist())]
-        return pa.Table.from_batches([table(out, scores)])
-
-    scores = "id long, difference double, target_loss double, background_loss double, tokens long"
-    parts = texts.mapInArrow(dealt, DEALT).groupBy("bucket").applyInArrow(lambda rows: summed(rows, vocabulary), SUMMED)
-    return parts.groupBy("chunk").applyInArrow(finished, scores)
+    chunks, buckets = total // CHUNK + 1, 2 * total // BUCKET + 1
+    chunk = lambda key: F.pmod(F.xxhash64(key), F.lit(chunks)).alias("chunk")
+    # Texts and the corpora they belong to meet in their chunk, so texts are shuffled once.
+    texts = documents.select(chunk(F.coalesce("id", F.xxhash64("text"))), "id", F.lit(0).cast("long").alias("corpora"), "text")
+    named = corpora.where("id is not null").select(chunk(F.col("id")), "id", "corpora", F.lit(None).cast("string").alias("text"))
+    rows = texts.unionAll(named).repartition("chunk").select("chunk", "id", "corpora", F.when(F.col("text").isNotNull(), words).alias("words"))
+    totals = rows.groupBy("chunk").applyInArrow(lambda x: counted(x, buckets), COUNTED).groupBy("bucket").applyInArrow(totalled, TOTALLED)
+    return rows.groupBy("chunk").cogroup(totals.groupBy("chunk")).applyInArrow(lambda x, y: scored(x, y, sizes, vocabulary), SCORES)

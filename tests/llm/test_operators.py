@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -234,6 +235,7 @@ def test_scores_prefer_the_target(spark):
 
 def test_scores_tell_the_order_of_words(spark, monkeypatch):
     monkeypatch.setattr(language_model, "BUCKET", 100)
+    monkeypatch.setattr(language_model, "CHUNK", 100)
     words = LETTERS[:40]
     rows = [(i, " ".join(words[:: 1 if i % 2 else -1]), i in (1, 3, 5), i in (2, 4, 6)) for i in range(8)]
     documents = spark.createDataFrame(rows, "doc_id long, text string, target boolean, other boolean")
@@ -251,6 +253,16 @@ def test_scores_tell_the_order_of_words(spark, monkeypatch):
     assert [found[i]["target_loss"] for i in (0, 1, 7)] == pytest.approx([loss(0, [1, 3, 5]), loss(1, [3, 5]), loss(7, [1, 3, 5])], rel=1e-3)
 
 
+def test_a_chunk_sends_a_common_word_once():
+    texts = pa.table({"chunk": [3] * 500, "id": range(500), "corpora": [0] * 500, "words": [[0, 7, 7, i + 10] for i in range(500)]})
+    named = pa.table({"chunk": [3, 3], "id": [4, 9], "corpora": [1, 3], "words": pa.array([None, None], pa.list_(pa.int64()))})
+    found = language_model.counted(pa.concat_tables([texts, named]), 1)
+    target = language_model.numbers(found["target"][0].as_py(), 4).view(np.uint32).ravel()
+    # Words: the edge, 7 and 500 others; pairs: edge and 7, 7 and 7, 7 and another, another and the edge.
+    assert found.num_rows == 1 and len(target) == 502 + 2 + 1000
+    assert sorted(target.tolist())[-1] == 4 and target.sum() == 16
+
+
 def test_roles_are_repaired(spark):
     rows = [(1, 0, "assistant", "a"), (1, 1, "user", "b"), (1, 2, "user", "c"), (1, 3, "assistant", "d"), (2, 0, "system", "s"), (2, 1, None, "u"), (2, 1, None, "u"), (3, None, "user", None)]
     found = chat.repair(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).orderBy("conversation", "place").collect()

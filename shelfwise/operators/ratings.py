@@ -171,10 +171,14 @@ def age_band_counts(readers: DataFrame, ratings: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_raters(ratings: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per isbn, a HyperLogLog estimate of distinct raters and the exact row count."""
+def approx_distinct_raters(ratings: DataFrame, log2_size: int = 14) -> DataFrame:
+    """Per isbn, a HyperLogLog estimate of distinct raters and the exact row count.
+
+    A sketch grows with the raters it has seen, up to two to the power of
+    ``log2_size`` bytes, so the many books with few raters cost little.
+    """
     return ratings.groupBy("isbn").agg(
-        F.approx_count_distinct("user_id", rsd).cast("bigint").alias("n_raters"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", log2_size)).alias("n_raters"),
         F.count(F.lit(1)).alias("n_ratings"),
     )
 

@@ -35,6 +35,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.operators.skew import spread_join
+
 # Rows per user block in the salted self-join; each join cell then handles at
 # most BLOCK_ROWS**2 / 2 pairs.
 BLOCK_ROWS = 512
@@ -90,6 +92,28 @@ def co_rating_pairs(
     return _pairs_of_users(base, users, ["rating"], block_rows)
 
 
+def changed_pairs(kept: DataFrame, changed: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """The pairs of ``co_rating_pairs`` that have at least one rating of ``changed``.
+
+    ``kept`` has the same users' other ratings, of other books; every
+    combination of the ``keys`` of ``changed`` pairs with all of them.  One
+    changed rating brings one pair for each other book of its user, not all
+    pairs of that user.
+    """
+    rest = kept.select("user_id", F.col("isbn").alias("_item"), F.col("book_rating").alias("_rating"))
+    one = changed.select(*keys, "user_id", "isbn", "book_rating")
+    first = F.col("isbn") < F.col("_item")
+    across = spread_join(rest, one, ["user_id"], ["_item"]).select(
+        *keys,
+        "user_id",
+        F.least("isbn", "_item").alias("item_a"),
+        F.greatest("isbn", "_item").alias("item_b"),
+        F.when(first, F.col("book_rating")).otherwise(F.col("_rating")).alias("rating_a"),
+        F.when(first, F.col("_rating")).otherwise(F.col("book_rating")).alias("rating_b"),
+    )
+    return across.unionByName(co_rating_pairs(changed, keys=keys))
+
+
 def pair_moments(pairs: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Per (*keys, item_a, item_b): sum_xy, sum_xx, sum_yy (exact BIGINT) and n_pairs."""
     x = F.col("rating_a").cast("bigint")

@@ -30,7 +30,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
-from functools import reduce
+from functools import cached_property, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -282,12 +282,16 @@ def _latest(events: DataFrame) -> DataFrame:
 
 CHANGE_SCHEMA = "user_id bigint, isbn string, book_rating int, event_id bigint, event_time timestamp"
 # Rows of the merge's own snapshot copy and change log carry a user bucket, the
-# folder partition that lets a micro-batch read only the users it touches.
-BUCKETS = 32
+# folder partition that lets a micro-batch read only the users it touches.  Their
+# number follows from the size of the starting table, within these bounds.
+BUCKET_ROWS = 2_000_000
+FEWEST_BUCKETS, MOST_BUCKETS = 8, 4096
+# Logs that do not say their number of buckets were written with this one.
+UNSTORED_BUCKETS = 32
 SNAPSHOT_SCHEMA = "user_id bigint, isbn string, book_rating int"
 
 
-def user_bucket(n: int = BUCKETS) -> Column:
+def user_bucket(n: int) -> Column:
     return F.pmod(F.xxhash64(F.col("user_id")), F.lit(n)).cast("int")
 
 
@@ -330,15 +334,26 @@ class RatingsMerge:
     than the whole snapshot.
     """
 
-    def __init__(self, spark: SparkSession, snapshot: DataFrame, base: str, buckets: int = BUCKETS):
+    def __init__(self, spark: SparkSession, snapshot: DataFrame, base: str):
         self.spark = spark
         self.source = snapshot.select(*KEY, "book_rating")
         self.base = base.rstrip("/")
-        self.buckets = buckets
         self.snapshot_log = f"{self.base}/snapshot"
         self.changes_log = f"{self.base}/changes"
         self.followers: list[Callable[[DataFrame, int], None]] = []
 
+    @cached_property
+    def buckets(self) -> int:
+        """Number of user buckets, chosen once and stored beside the logs that it divides."""
+        log = f"{self.base}/buckets"
+        if not _committed_batches(self.spark, log):
+            if _live(self.spark, self.snapshot_log)[1] or _live(self.spark, self.changes_log)[1]:
+                n = UNSTORED_BUCKETS
+            else:
+                n = min(max(self.source.count() // BUCKET_ROWS, FEWEST_BUCKETS), MOST_BUCKETS)
+            write_batch(self.spark.range(1).select(F.lit(n).alias("n")), log, -1)
+        return read_log(self.spark, log, "n int").head()["n"]
+
     def initialise(self) -> None:
         """Copy the starting table, bucketed by user (once; a rerun finds it committed)."""
         bucketed = self.source.withColumn("_bucket", user_bucket(self.buckets))
@@ -376,10 +391,13 @@ class RatingsMerge:
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         touched = _latest(batch.select(*KEY, "book_rating", "event_id", "event_time"))
+        if self.followers:
+            touched = touched.persist()  # each of them reads it several times
         # Followers see the table before this batch's changes are committed.
         for follow in self.followers:
             follow(touched, batch_id)
         write_batch(touched.withColumn("_bucket", user_bucket(self.buckets)), self.changes_log, batch_id, ["_bucket"])
+        touched.unpersist()
 
     def compact(self) -> None:
         """Fold the change log into one folder: each key's winning event so far."""
@@ -461,9 +479,9 @@ MOMENT_DELTA_SCHEMA = "item_a string, item_b string, sum_xy bigint, sum_xx bigin
 class SimilarityRefresh:
     """The recommender's similarity table kept current from the change stream.
 
-    Pair moments are sums over co-rating pairs, so a user's ratings changing
-    replaces exactly that user's pairs: each batch writes the touched users'
-    pair moments after the batch minus those before it.  The table is the
+    Pair moments are sums over co-rating pairs, so a changed rating replaces
+    exactly its pairs with its reader's other ratings: each batch writes the
+    moments of those pairs after the batch minus those before it.  The table is the
     sum of all deltas (starting with the snapshot's moments), with pairs
     whose count returns to 0 gone -- equal to a batch recompute.
     """
@@ -475,25 +493,23 @@ class SimilarityRefresh:
         self.log = f"{merge.base}/pair_moments"
         merge.followers.append(self.handle)
 
-    def _moments(self, ratings: DataFrame, sign: int) -> DataFrame:
-        imputed = R.impute_hashed(ratings.select(*KEY, "book_rating"), self.impute_seed)
-        kept = imputed.where(F.col("book_rating") >= F.lit(self.min_rating))
-        m = SIM.pair_moments(SIM.co_rating_pairs(kept))
-        return m.select(
-            "item_a", "item_b", *[(F.col(c) * sign).alias(c) for c in ("sum_xy", "sum_xx", "sum_yy", "n_pairs")]
-        )
+    def _kept(self, ratings: DataFrame) -> DataFrame:
+        return R.impute_hashed(ratings, self.impute_seed).where(F.col("book_rating") >= F.lit(self.min_rating))
 
     def initialise(self) -> None:
-        write_batch(self._moments(self.merge.snapshot, 1), self.log, -1)
+        write_batch(SIM.pair_moments(SIM.co_rating_pairs(self._kept(self.merge.snapshot))), self.log, -1)
 
     def handle(self, touched: DataFrame, batch_id: int) -> None:
         before, after = self.merge.before_after(touched.select("user_id").distinct(), touched)
-        delta = self._moments(before, -1).unionByName(self._moments(after, 1))
+        keys = touched.select(*KEY)
+        gone = before.join(keys, KEY, "left_semi").withColumn("sign", F.lit(-1))
+        come = after.join(keys, KEY, "left_semi").withColumn("sign", F.lit(1))
+        same = before.join(keys, KEY, "left_anti")
+        pairs = SIM.changed_pairs(self._kept(same), self._kept(gone.unionByName(come)), ["sign"])
         sums = ("sum_xy", "sum_xx", "sum_yy", "n_pairs")
-        summed = delta.groupBy("item_a", "item_b").agg(*[F.sum(c).alias(c) for c in sums])
-        # Most pairs of a touched user have not changed.
-        changed = reduce(or_, [F.col(c) != 0 for c in sums])
-        write_batch(summed.where(changed), self.log, batch_id)
+        delta = SIM.pair_moments(pairs, ["sign"]).groupBy("item_a", "item_b").agg(*[F.sum(F.col(c) * F.col("sign")).alias(c) for c in sums])
+        # An event can repeat the rating that it replaces.
+        write_batch(delta.where(reduce(or_, [F.col(c) != 0 for c in sums])), self.log, batch_id)
 
     def compact(self) -> None:
         """Fold the delta log into one folder of per-pair sums; pairs with no co-rater left drop out."""

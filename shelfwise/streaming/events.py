@@ -504,12 +504,16 @@ class SimilarityRefresh:
         keys = touched.select(*KEY)
         gone = before.join(keys, KEY, "left_semi").withColumn("sign", F.lit(-1))
         come = after.join(keys, KEY, "left_semi").withColumn("sign", F.lit(1))
-        same = before.join(keys, KEY, "left_anti")
-        pairs = SIM.changed_pairs(self._kept(same), self._kept(gone.unionByName(come)), ["sign"])
+        # Both sides of the pairs are read several times.
+        same = self._kept(before.join(keys, KEY, "left_anti")).persist()
+        changed = self._kept(gone.unionByName(come)).persist()
+        pairs = SIM.changed_pairs(same, changed, ["sign"])
         sums = ("sum_xy", "sum_xx", "sum_yy", "n_pairs")
         delta = SIM.pair_moments(pairs, ["sign"]).groupBy("item_a", "item_b").agg(*[F.sum(F.col(c) * F.col("sign")).alias(c) for c in sums])
         # An event can repeat the rating that it replaces.
         write_batch(delta.where(reduce(or_, [F.col(c) != 0 for c in sums])), self.log, batch_id)
+        same.unpersist()
+        changed.unpersist()
 
     def compact(self) -> None:
         """Fold the delta log into one folder of per-pair sums; pairs with no co-rater left drop out."""

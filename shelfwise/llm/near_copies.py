@@ -4,8 +4,8 @@ A text is a sequence of five-word shingles, each labelled with how often it has
 occurred before.  Every sketch takes the few labelled shingles with the smallest
 hashes and keeps them in the order of the text, so texts share a sketch only if
 they have the same passages in the same order.  Texts that share a sketch are
-compared in full: their shingles are aligned within the band that the
-similarity allows, and the aligned share decides.
+compared in full: their words are aligned within the band that the similarity
+allows, and the aligned share decides.
 """
 
 from __future__ import annotations
@@ -44,19 +44,24 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
-def shingles(text: str) -> np.ndarray:
-    """Hashes of every run of five words, lower-cased; a shorter text is one shingle, one without words has none."""
+def word_hashes(text: str) -> np.ndarray:
+    """Hashes of the lower-cased words, which any white space parts."""
     words = text.lower().split()
-    hashes = np.fromiter(map(HASHES.__getitem__, words), np.uint64, len(words))
-    size = min(WORDS, len(words))
-    out = np.zeros(max(len(words) - size + 1, 0) if size else 0, np.uint64)
+    return np.fromiter(map(HASHES.__getitem__, words), np.uint64, len(words))
+
+
+def shingles(text: str) -> np.ndarray:
+    """Hashes of every run of five words; a shorter text is one shingle, one without words has none."""
+    hashes = word_hashes(text)
+    size = min(WORDS, len(hashes))
+    out = np.zeros(max(len(hashes) - size + 1, 0) if size else 0, np.uint64)
     for k in range(size):
         out = mixed(out + hashes[k : k + len(out)])
     return out
 
 
 def labelled(shingled: np.ndarray) -> np.ndarray:
-    """The same shingles, told apart by how often each has occurred before; first occurrences keep their hash in every text."""
+    """The same hashes, told apart by how often each has occurred before; first occurrences keep their hash in every text."""
     order = np.argsort(shingled, kind="stable")
     ordered = shingled[order]
     new = np.append(True, ordered[1:] != ordered[:-1])[: len(ordered)]
@@ -83,21 +88,28 @@ def sketch(text: str, sketches: int = SKETCHES, in_order: int = IN_ORDER) -> np.
     return out.view(np.int64)
 
 
+def bits(places: list[int]) -> int:
+    """A number with a one at each of the ascending places."""
+    out = np.zeros(places[-1] + 1, np.uint8)
+    out[places] = 1
+    return int.from_bytes(np.packbits(out, bitorder="little").tobytes(), "little")
+
+
 class Aligner:
-    """Aligns other sequences with one sequence of shingles."""
+    """Aligns other sequences with one sequence of words."""
 
     def __init__(self, sequence: list[int], similarity: float) -> None:
         self.length, self.similarity = len(sequence), similarity
         places: dict[int, list[int]] = {}
-        for place, shingle in enumerate(sequence):
-            places.setdefault(shingle, []).append(place)
-        # A shingle that occurs very often is kept as one number with a bit for each place.
-        self.places = {s: p if len(p) <= 32 else sum(1 << x for x in p) for s, p in places.items()}
+        for place, word in enumerate(sequence):
+            places.setdefault(word, []).append(place)
+        # A word that occurs very often is kept as one number with a bit for each place.
+        self.places = {w: p if len(p) <= 32 else bits(p) for w, p in places.items()}
 
     def alike(self, other: list[int]) -> bool:
-        """Whether the longest common subsequence is at least ``similarity`` of all shingles of both.
+        """Whether the longest common subsequence is at least ``similarity`` of all words of both.
 
-        At that similarity at most ``band`` shingles have no partner, so only
+        At that similarity at most ``band`` words have no partner, so only
         places that close to the diagonal matter.  A row of the alignment is
         the bits of one number: a zero stands where the common subsequence
         grows by one.
@@ -109,8 +121,8 @@ class Aligner:
         width = 2 * band + 1
         full, top = (1 << width) - 1, 1 << (width - 1)
         row, common = full, 0
-        for low, shingle in enumerate(other, -band):
-            found = self.places.get(shingle)
+        for low, word in enumerate(other, -band):
+            found = self.places.get(word)
             if found is not None:
                 if isinstance(found, int):
                     hits = (found >> low if low >= 0 else found << -low) & full
@@ -124,6 +136,17 @@ class Aligner:
         return common >= self.similarity * (both - common) - 1e-9
 
 
+def in_place(a: np.ndarray, b: np.ndarray) -> int:
+    """Words in common as far from the start up to some place, and as far from the end after it.
+
+    They stand in the same order in both, so an alignment has at least as many.
+    """
+    if len(a) > len(b):
+        a, b = b, a
+    before, after = np.cumsum(a == b[: len(a)]), np.cumsum(a == b[len(b) - len(a) :])
+    return int(after[-1] + max((before - after).max(), 0)) if len(a) else 0
+
+
 def links(ids: list[int], texts: list[str], similarity: float) -> list[tuple[int, int]]:
     """Links that join the same texts as all similar pairs of the group would.
 
@@ -131,7 +154,7 @@ def links(ids: list[int], texts: list[str], similarity: float) -> list[tuple[int
     first.  Texts that it does not reach are then compared with all of them, so
     every similar pair outside its component is seen.
     """
-    sequences = [shingles(t) for t in texts]
+    sequences = [word_hashes(t) for t in texts]
     names = [np.sort(labelled(s)) for s in sequences]
     sizes = np.array([len(s) for s in sequences])
     _, codes = np.unique(np.concatenate(names), return_inverse=True)
@@ -153,8 +176,12 @@ def links(ids: list[int], texts: list[str], similarity: float) -> list[tuple[int
             if bound[other] < similarity - 1e-9:
                 break
             if group[other] != group[one]:
-                aligner = aligner or Aligner(sequences[one].tolist(), similarity)
-                if aligner.alike(sequences[other].tolist()):
+                least = in_place(sequences[one], sequences[other])
+                alike = least >= similarity * (sizes[one] + sizes[other] - least)
+                if not alike:
+                    aligner = aligner or Aligner(sequences[one].tolist(), similarity)
+                    alike = aligner.alike(sequences[other].tolist())
+                if alike:
                     out.append((ids[one], ids[other]))
                     group[group == group[other]] = group[one]
     return out
@@ -172,8 +199,9 @@ def near_copies(documents: DataFrame, id_col: str = "doc_id", text: str = "text"
     """``(id, class_id)``: the smallest id among the documents that a document is linked with.
 
     Documents are linked if their texts are equal or at least ``similarity``
-    alike.  Equal texts are compared once for all of them.  A null text is in a
-    class of its own; texts under five words are alike only if they have the
+    alike: the words that both have in the same order, as a share of all words
+    of both.  Equal texts are compared once for all of them.  A null text is in
+    a class of its own; texts under five words are alike only if they have the
     same words; rows with one id are one document.
     """
     documents = documents.select(F.col(id_col).alias("id"), F.col(text).alias("text"))

@@ -1,6 +1,7 @@
 """The corpus operators against plain computations on small rows.  All texts here are made up for the tests."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -115,8 +116,8 @@ def edited(words, at):
 
 
 def common_share(a, b):
-    """Longest common subsequence of two shingle sequences, as a share of all, cell by cell."""
-    a, b = near_copies.shingles(a).tolist(), near_copies.shingles(b).tolist()
+    """Longest common subsequence of the words of two texts, as a share of all, cell by cell."""
+    a, b = a.lower().split(), b.lower().split()
     row = [0] * (len(b) + 1)
     for x in a:
         new = [0]
@@ -130,9 +131,17 @@ def test_alignment_equals_the_full_table():
     rng = random.Random(3)
     for i in range(150):
         a = " ".join(rng.choices(LETTERS[: rng.choice([3, 3000])], k=rng.randint(8, 90)))
-        b = edited(a, {rng.randrange(90) for _ in range(rng.randint(0, 3))})
-        aligner = near_copies.Aligner(near_copies.shingles(a).tolist(), 0.8)
-        assert aligner.alike(near_copies.shingles(b).tolist()) == (common_share(a, b) >= 0.8 - 1e-9)
+        b = edited(a, {rng.randrange(90) for _ in range(rng.randint(0, 16))})
+        aligner = near_copies.Aligner(near_copies.word_hashes(a).tolist(), 0.8)
+        assert aligner.alike(near_copies.word_hashes(b).tolist()) == (common_share(a, b) >= 0.8 - 1e-9)
+        least = near_copies.in_place(near_copies.word_hashes(a), near_copies.word_hashes(b))
+        assert least / (len(a.split()) + len(b.split()) - least) <= common_share(a, b)
+
+
+def test_words_in_place_follow_one_shift():
+    a = near_copies.word_hashes("a b c d e f g h")
+    assert near_copies.in_place(a, near_copies.word_hashes("a b x d new e f g h")) == 7
+    assert near_copies.in_place(a, a) == 8 and near_copies.in_place(a[:0], a) == 0
 
 
 def test_near_copies(spark):
@@ -149,6 +158,30 @@ def test_a_copy_with_a_passage_doubled_is_a_near_copy(spark):
     assert [r["class_id"] for r in near_copies.near_copies(table(spark, texts)).orderBy("id").collect()] == [0, 0, 2]
 
 
+def test_a_changed_word_in_every_25_leaves_a_near_copy(spark):
+    texts = [text(8, 200), edited(text(8, 200), set(range(3, 200, 25))), edited(text(8, 200), set(range(0, 200, 4)))]
+    assert [r["class_id"] for r in near_copies.near_copies(table(spark, texts)).orderBy("id").collect()] == [0, 0, 2]
+
+
+def test_near_copies_of_a_corpus_are_found(spark, sf0001):
+    """At least nine in ten of the pairs that a comparison of all texts finds are in one class."""
+    documents = spark.read.parquet(f"{sf0001}/documents.parquet").where("text is not null").select("doc_id", "text")
+    rows = [tuple(r) for r in documents.collect()]
+    rng = random.Random(4)
+    for i, x in rows[:60]:  # made-up near copies: up to one word in ten is replaced
+        words = x.split(" ")
+        rows.append((i + 1_000_000, edited(x, {p for p in range(len(words)) if rng.random() < i % 10 / 100})))
+    found = {r["id"]: r["class_id"] for r in near_copies.near_copies(spark.createDataFrame(rows, documents.schema)).collect()}
+    pairs = []
+    bags = [(i, x, Counter(x.lower().split())) for i, x in rows]
+    for n, (i, x, bag) in enumerate(bags):
+        for j, y, other in bags[:n]:
+            if (bag & other).total() >= 0.8 * (bag | other).total() and near_copies.Aligner(x.lower().split(), 0.8).alike(y.lower().split()):
+                pairs.append((i, j))
+    assert len(pairs) > 50
+    assert sum(found[i] == found[j] for i, j in pairs) >= 0.9 * len(pairs)
+
+
 def test_vectors_match_brute_force(spark, monkeypatch):
     monkeypatch.setattr(vectors, "PER_PIVOT", 20)
     monkeypatch.setattr(vectors, "BLOCK", 16)

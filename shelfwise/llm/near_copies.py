@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from shelfwise.llm.tables import components, pinned
 
 WORDS, SKETCHES, IN_ORDER = 5, 16, 3
-#: Characters of all texts that one comparison task takes; larger groups are split into parts compared pair by pair.
-TASK_CHARS = 12_000_000
+#: Characters of the texts in one part of a group; larger groups are dealt out to several parts.
+PART_CHARS = 2_000_000
 MIX = np.uint64(0x9E3779B97F4A7C15)
 MULTIPLIERS = np.random.default_rng(7).integers(1, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -147,9 +147,11 @@ def in_place(a: np.ndarray, b: np.ndarray) -> int:
     return int(after[-1] + max((before - after).max(), 0)) if len(a) else 0
 
 
-def links(ids: list[int], texts: list[str], similarity: float) -> list[tuple[int, int]]:
+def links(ids: list[int], texts: list[str], similarity: float, classes: list[int] | None = None) -> list[tuple[int, int]]:
     """Links that join the same texts as all similar pairs of the group would.
 
+    Texts that have one class in ``classes`` are known to be joined.
+
     The text that has most in common with the rest is compared with all others
     first.  Texts that it does not reach are then compared with all of them, so
     every similar pair outside its component is seen.
@@ -162,7 +164,7 @@ def links(ids: list[int], texts: list[str], similarity: float) -> list[tuple[int
     starts = np.cumsum(sizes) - sizes
     shared = np.bincount(codes)
     hub = int(np.argmax(np.bincount(owner, shared[codes], len(ids)) / np.maximum(sizes, 1)))
-    group, out = np.arange(len(ids)), []
+    group, out = np.unique(ids if classes is None else classes, return_inverse=True)[1], []
 
     for one in [hub, *(i for i in range(len(ids)) if i != hub)]:
         if one != hub and group[one] == group[hub]:
@@ -195,6 +197,42 @@ def sketches(text: Column) -> Column:
     return sketched(text)
 
 
+def parts_of(n: str, chars: str) -> Column:
+    return F.least(n, F.greatest(F.ceil(F.col(chars) / PART_CHARS), F.lit(1)))
+
+
+def numbers(n: str) -> Column:
+    return F.sequence(F.lit(0).cast("long"), F.col(n) - 1)
+
+
+def compared(documents: DataFrame, dealt: DataFrame, similarity: float) -> DataFrame:
+    """Links ``(a, b)`` among the texts that ``dealt(id, class, bucket, a, b)`` brings together."""
+
+    def compare(group: pd.DataFrame) -> pd.DataFrame:
+        group = group.drop_duplicates("id")
+        found = links(group["id"].tolist(), group["text"].tolist(), similarity, group["class"].tolist())
+        return pd.DataFrame(found, columns=["a", "b"])
+
+    return documents.join(dealt, "id").groupBy("bucket", "a", "b").applyInPandas(compare, "a long, b long")
+
+
+def unjoined(members: DataFrame, found: DataFrame) -> DataFrame:
+    """What is left to compare in groups of several parts: texts not joined with the first one, with all texts.
+
+    Near copies of one text are joined by now, so a group of them costs in
+    proportion to its size.
+    """
+    classes = components(found).select(F.col("node").alias("id"), "component")
+    placed = members.join(classes, "id", "left").withColumn("class", F.coalesce("component", "id"))
+    main = placed.where("id = first").select("bucket", F.col("class").alias("main"))
+    placed = pinned(placed.join(main, "bucket"), "members")
+    left = placed.where("class <> main").groupBy("bucket").agg(F.count("*").alias("n"), F.sum("chars").alias("total"))
+    placed = placed.join(left.select("bucket", parts_of("n", "total").alias("others")), "bucket")
+    every = placed.select("id", "class", "bucket", F.col("part").alias("a"), F.explode(numbers("others")).alias("b"))
+    other = placed.where("class <> main").withColumn("b", F.pmod(F.xxhash64("id", F.lit(1)), "others"))
+    return every.unionAll(other.select("id", "class", "bucket", F.explode(numbers("parts")).alias("a"), "b"))
+
+
 def near_copies(documents: DataFrame, id_col: str = "doc_id", text: str = "text", similarity: float = 0.8) -> DataFrame:
     """``(id, class_id)``: the smallest id among the documents that a document is linked with.
 
@@ -212,18 +250,17 @@ def near_copies(documents: DataFrame, id_col: str = "doc_id", text: str = "text"
     # Groups with the very same texts, as most sketches of a copied text have, are compared once.
     each = texts.select("id", "chars", F.posexplode("sketches").alias("i", "sketch")).select("id", "chars", F.xxhash64("i", "sketch").alias("bucket"))
     same = [F.count("*").alias("n"), F.bit_xor(F.xxhash64("id")).alias("x"), F.bit_xor(F.xxhash64("id", F.lit(1))).alias("y")]
-    buckets = each.groupBy("bucket").agg(*same, F.sum("chars").alias("total")).where("n > 1")
-    buckets = buckets.groupBy("n", "x", "y").agg(F.min("bucket").alias("bucket"), F.max("total").alias("total"))
-    buckets = buckets.select("bucket", F.least("n", F.ceil(F.col("total") / (TASK_CHARS / 2))).alias("parts"))
-    members = each.join(buckets, "bucket").withColumn("part", F.pmod(F.xxhash64("id"), "parts"))
-    members = members.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
-    members = members.select("id", "bucket", F.least("part", "other").alias("a"), F.greatest("part", "other").alias("b"))
-
-    def compare(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.drop_duplicates("id")
-        return pd.DataFrame(links(group["id"].tolist(), group["text"].tolist(), similarity), columns=["a", "b"])
-
-    found = documents.join(members, "id").groupBy("bucket", "a", "b").applyInPandas(compare, "a long, b long")
+    buckets = each.groupBy("bucket").agg(*same, F.min("id").alias("first"), F.sum("chars").alias("total")).where("n > 1")
+    buckets = buckets.groupBy("n", "x", "y").agg(F.min("bucket").alias("bucket"), F.min("first").alias("first"), F.max("total").alias("total"))
+    members = each.join(buckets.select("bucket", "first", parts_of("n", "total").alias("parts")), "bucket")
+    members = pinned(members.withColumn("part", F.pmod(F.xxhash64("id"), "parts")), "members")
+
+    # The first text of a group goes to all its parts, so copies in different parts are joined through it.
+    everywhere = F.when(F.col("id") == F.col("first"), numbers("parts")).otherwise(F.array("part"))
+    dealt = members.select("id", F.col("id").alias("class"), "bucket", F.explode(everywhere).alias("a"), F.lit(0).cast("long").alias("b"))
+    found = pinned(compared(documents, dealt, similarity), "links")
+    further = pinned(compared(documents, unjoined(members.where("parts > 1"), found), similarity), "links")
+    found = found.unionAll(further)
     classes = components(found).select(F.col("node").alias("id"), "component")
     classes = texts.select("id", "copy").join(classes, "id", "left").select("copy", F.coalesce("component", "id").alias("class_id"))
     return sketched.select("id", "copy").join(classes, "copy", "left").select("id", F.coalesce("class_id", "id").alias("class_id"))

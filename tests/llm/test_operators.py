@@ -163,6 +163,14 @@ def test_a_changed_word_in_every_25_leaves_a_near_copy(spark):
     assert [r["class_id"] for r in near_copies.near_copies(table(spark, texts)).orderBy("id").collect()] == [0, 0, 2]
 
 
+def test_groups_of_several_parts_lose_no_link(spark, monkeypatch):
+    """Two sets of copies share a long passage, so they meet in one group, and are not alike."""
+    passage, ends = text(9, 150), [text(10, 75), text(11, 75)]
+    texts = [edited(f"{passage} {ends[i % 2]}", {i * 3, i * 3 + 90}) for i in range(40)]
+    monkeypatch.setattr(near_copies, "PART_CHARS", 4_000)
+    assert [r["class_id"] for r in near_copies.near_copies(table(spark, texts)).orderBy("id").collect()] == [0, 1] * 20
+
+
 def test_near_copies_of_a_corpus_are_found(spark, sf0001):
     """At least nine in ten of the pairs that a comparison of all texts finds are in one class."""
     documents = spark.read.parquet(f"{sf0001}/documents.parquet").where("text is not null").select("doc_id", "text")

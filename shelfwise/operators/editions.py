@@ -94,7 +94,8 @@ def linked_forms(forms: DataFrame) -> DataFrame:
         y = right.select(key(), *[F.col(c).alias(f"{c}_y") for c in kept])
         same = (F.col("id_x") != F.col("id_y")) & (F.col("numbers_x") == F.col("numbers_y"))
         near = close(F.col("title_x"), F.col("title_y")) & close(F.col("author_x"), F.col("author_y"))
-        found.append(x.join(y, "key").where(same & near).select(F.least("id_x", "id_y").alias("a"), F.greatest("id_x", "id_y").alias("b")))
+        # Spark judges both sides by the size of the catalogue, without their many pieces, and could send one whole through the driver.
+        found.append(x.join(y.hint("merge"), "key").where(same & near).select(F.least("id_x", "id_y").alias("a"), F.greatest("id_x", "id_y").alias("b")))
     return found[0].unionAll(found[1]).distinct()
 
 

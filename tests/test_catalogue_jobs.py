@@ -91,6 +91,12 @@ def test_editions_equal_all_pairs(spark):
     assert found == want and found["b4"] == ("b1", 2) and len({w for w, _ in want.values()}) < 140
 
 
+def test_pieces_are_not_broadcast(spark):
+    forms = spark.range(9).selectExpr("string(id) AS id", "'' AS numbers", "concat('the sea ', id) AS title", "'ann lee' AS author")
+    plan = editions.linked_forms(forms)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("SortMergeJoin") == 2 and "Broadcast" not in plan
+
+
 def test_editions_of_a_catalogue(spark, sf0001):
     rows = [tuple(r) for r in dedupe_books(read_table(spark, sf0001, "books")).select("isbn", "book_title", "book_author").collect()][:1500]
     found = {r["isbn"]: (r["work_isbn"], r["n_isbns"]) for r in editions.works(spark.createDataFrame(rows, LISTED)).collect()}

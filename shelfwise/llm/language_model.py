@@ -15,7 +15,10 @@ of every text brings no more than one entry for each chunk.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -35,6 +38,44 @@ TOTALLED = "bucket long, chunk long, target binary, background binary"
 SCORES = "id long, difference double, target_loss double, background_loss double, tokens long"
 
 
+def split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words of all texts in their order, and how many each text has."""
+    parts = pc.ascii_split_whitespace(texts)
+    words = pc.list_flatten(parts)
+    told = pc.greater(pc.binary_length(words), 0)
+    return words.filter(told), np.bincount(pc.list_parent_indices(parts).filter(told).to_numpy(), minlength=len(texts))
+
+
+def word_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each word of a batch once, with how often it occurs; the edges of texts are null."""
+    for batch in batches:
+        words, _ = split(batch.column(0))
+        words, times = words.value_counts().flatten()
+        yield pa.record_batch([pa.concat_arrays([words, pa.nulls(1, words.type)]), pa.concat_arrays([times, pa.array([len(batch)], times.type)])], ["word", "times"])
+
+
+def lengths_of(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The number of words of each text, its edge included."""
+    for batch in batches:
+        yield pa.record_batch([batch.column(0), pa.array(split(batch.column(1))[1] + 1, pa.int64())], ["id", "n"])
+
+
+def hashed(rows: pa.Table) -> pa.Table:
+    """The rows of a chunk with hashes of their words in place of the text, the edge first."""
+    is_text = rows["text"].is_valid()
+    texts, named = rows.filter(is_text), rows.filter(pc.invert(is_text)).drop_columns("text")
+    words, lengths = split(texts["text"].combine_chunks())
+    words = words.dictionary_encode()
+    hashes = pd.util.hash_array(words.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False), categorize=False)
+    starts = np.append(0, np.cumsum(lengths + 1))
+    is_word = np.ones(starts[-1], bool)
+    is_word[starts[:-1]] = False
+    out = np.full(starts[-1], EDGE, np.uint64)
+    out[is_word] = hashes[words.indices.to_numpy()]
+    lists = pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(out.view(np.int64)))
+    return pa.concat_tables([texts.drop_columns("text").append_column("words", lists), named.append_column("words", pa.nulls(len(named), lists.type))])
+
+
 def mixed(x: np.ndarray) -> np.ndarray:
     x = (x ^ (x >> np.uint64(31))) * MIX
     return x ^ (x >> np.uint64(29))
@@ -76,8 +117,13 @@ class Chunk:
         words = pc.list_flatten(rows["words"]).to_numpy().view(np.uint64)
         single = mixed(words)
         keys = np.concatenate([single & ~PAIR, mixed(single + np.roll(words, -1)) | PAIR]) >> np.uint64(16)
-        order = np.argsort(keys, kind="stable")  # occurrences in one text stay together
-        keys, text = keys[order], np.tile(np.repeat(np.arange(len(self.ids)), self.lengths), 2)[order]
+        text = np.tile(np.repeat(np.arange(len(self.ids)), self.lengths), 2)
+        if len(self.ids) <= 1 << 16:  # keys leave room for the text, and plain numbers are sorted much faster than their places
+            both = np.sort(keys << np.uint64(16) | text.astype(np.uint64))
+            keys, text = both >> np.uint64(16), (both & np.uint64(0xFFFF)).astype(np.int64)
+        else:
+            order = np.argsort(keys, kind="stable")  # occurrences in one text stay together
+            keys, text = keys[order], text[order]
         new = np.append(True, keys[1:] != keys[:-1])[: len(keys)]
         first = np.flatnonzero(new | np.append(True, text[1:] != text[:-1])[: len(keys)])
         self.keys, self.key, self.text = keys[new], (np.cumsum(new) - 1)[first], text[first]
@@ -146,17 +192,18 @@ def score(documents: DataFrame, corpora: DataFrame, id_col: str = "doc_id", text
     documents = documents.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     flag = lambda name: F.coalesce(F.col(name), F.lit(False)).cast("long")
     corpora = corpora.select(F.col("id").cast("long").alias("id"), (flag("target") + 2 * flag("background")).alias("corpora"))
-    split = F.filter(F.split(F.lower("text"), r"\s+"), lambda w: w != "")
-    words = F.concat(F.array(F.lit(EDGE).cast("long")), F.transform(split, lambda w: F.xxhash64(w)))
-    total, vocabulary = documents.select(F.explode(words).alias("word")).agg(F.count("*"), F.approx_count_distinct("word", 0.01)).head()
+    lower = F.lower("text").alias("text")
+    words = documents.select(lower).mapInArrow(word_counts, "word string, times long")
+    word = F.when(F.col("word").isNull(), F.lit(EDGE).cast("long")).otherwise(F.xxhash64("word"))
+    total, vocabulary = words.agg(F.coalesce(F.sum("times"), F.lit(0)), F.approx_count_distinct(word, 0.01)).head()
     # Only the lengths of texts meet the corpora here, not the texts.
-    lengths = documents.select("id", (F.size(split) + 1).alias("n")).join(corpora, "id")
+    lengths = documents.select("id", "text").mapInArrow(lengths_of, "id long, n long").join(corpora, "id")
     sizes = [n or 0 for n in lengths.agg(*[F.sum(F.when(F.col("corpora").bitwiseAND(bit) > 0, F.col("n"))) for bit in (1, 2)]).head()]
     chunks, buckets = total // CHUNK + 1, 2 * total // BUCKET + 1
     chunk = lambda key: F.pmod(F.xxhash64(key), F.lit(chunks)).alias("chunk")
     # Texts and the corpora they belong to meet in their chunk, so texts are shuffled once.
     texts = documents.select(chunk(F.coalesce("id", F.xxhash64("text"))), "id", F.lit(0).cast("long").alias("corpora"), "text")
     named = corpora.where("id is not null").select(chunk(F.col("id")), "id", "corpora", F.lit(None).cast("string").alias("text"))
-    rows = texts.unionAll(named).repartition("chunk").select("chunk", "id", "corpora", F.when(F.col("text").isNotNull(), words).alias("words"))
-    totals = rows.groupBy("chunk").applyInArrow(lambda x: counted(x, buckets), COUNTED).groupBy("bucket").applyInArrow(totalled, TOTALLED)
-    return rows.groupBy("chunk").cogroup(totals.groupBy("chunk")).applyInArrow(lambda x, y: scored(x, y, sizes, vocabulary), SCORES)
+    rows = texts.unionAll(named).repartition("chunk").select("chunk", "id", "corpora", lower)
+    totals = rows.groupBy("chunk").applyInArrow(lambda x: counted(hashed(x), buckets), COUNTED).groupBy("bucket").applyInArrow(totalled, TOTALLED)
+    return rows.groupBy("chunk").cogroup(totals.groupBy("chunk")).applyInArrow(lambda x, y: scored(hashed(x), y, sizes, vocabulary), SCORES)

@@ -294,6 +294,31 @@ def test_scores_tell_the_order_of_words(spark, monkeypatch):
     assert [found[i]["target_loss"] for i in (0, 1, 7)] == pytest.approx([loss(0, [1, 3, 5]), loss(1, [3, 5]), loss(7, [1, 3, 5])], rel=1e-3)
 
 
+def test_words_are_split_at_blanks():
+    texts = ["a  b\tc\x0b\n", None, "", " ", "b a\x85c b\x1cd b", "ü"]
+    rows = pa.table({"chunk": [3] * 6, "id": range(6), "corpora": [0] * 6, "text": texts})
+    found = language_model.hashed(rows).sort_by("id")["words"].to_pylist()
+    a, b = found[0][1:3]
+    assert [x and len(x) for x in found] == [4, None, 1, 1, 5, 2] and {x[0] for x in found if x} == {language_model.EDGE}
+    assert found[4][1] == found[4][4] == b != a and len({w for x in found if x for w in x}) == 7
+    batch = pa.record_batch([pa.array([x or "" for x in texts])], ["text"])
+    (counts,) = language_model.word_counts([batch])
+    assert dict(zip(*counts.to_pydict().values())) == {"a": 1, "b": 3, "c": 1, "a\x85c": 1, "b\x1cd": 1, "ü": 1, None: 6}
+
+
+def test_documents_are_read_without_lists_of_words_in_spark(spark):
+    documents = spark.range(3).selectExpr("id AS doc_id", "concat('a b ', id) AS text", "id = 1 AS target", "true AS other")
+    plan = language_model.score(documents, corpora_of(documents))._jdf.queryExecution().optimizedPlan().toString()
+    assert "lower(" in plan and "transform(" not in plan
+
+
+def test_many_short_texts_of_a_chunk_keep_their_words():
+    texts = pa.table({"chunk": [0] * 70_000, "id": range(70_000), "corpora": [2] * 70_000, "text": [f"a a {i % 7}" for i in range(70_000)]})
+    many, few = (language_model.Chunk(language_model.hashed(texts.slice(0, n))) for n in (70_000, 7_000))
+    assert (many.keys == few.keys).all() and (np.bincount(many.key, many.times) == 10 * np.bincount(few.key, few.times)).all()
+    assert (np.bincount(many.text, many.times) == 8).all() and (np.bincount(few.text, few.times) == 8).all()
+
+
 def test_a_chunk_sends_a_common_word_once():
     texts = pa.table({"chunk": [3] * 500, "id": range(500), "corpora": [0] * 500, "words": [[0, 7, 7, i + 10] for i in range(500)]})
     named = pa.table({"chunk": [3, 3], "id": [4, 9], "corpora": [1, 3], "words": pa.array([None, None], pa.list_(pa.int64()))})

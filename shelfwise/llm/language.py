@@ -10,12 +10,13 @@ into probabilities.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -74,7 +75,25 @@ def softmax(scores: np.ndarray) -> np.ndarray:
     return e / e.sum(-1, keepdims=True)
 
 
-def follow_the_leader(rows: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, classes: int, features: int, l1: float, l2: float, rate: float, passes: int) -> np.ndarray:
+class Vectors(Sequence):
+    """Feature vectors of documents, each worked out from its n-gram counts whenever it is asked for.
+
+    A vector takes several times the memory of the counts, which stay in the
+    Arrow columns ``at`` and ``n`` they came in.  The last feature is the bias.
+    """
+
+    def __init__(self, at: pa.ChunkedArray, n: pa.ChunkedArray, rows: np.ndarray, idf: np.ndarray) -> None:
+        self.at, self.n, self.rows, self.idf = at, n, rows, idf
+
+    def __len__(self) -> int:
+        return len(self.rows)
+
+    def __getitem__(self, i: int) -> tuple[np.ndarray, np.ndarray]:
+        at, n = (column[int(self.rows[i])].values.to_numpy() for column in (self.at, self.n))
+        return np.append(at, len(self.idf)), np.append(n / n.sum() * self.idf[at] * SCALE, 1.0)
+
+
+def follow_the_leader(rows: Sequence[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, classes: int, features: int, l1: float, l2: float, rate: float, passes: int) -> np.ndarray:
     """Weights (``features`` + 1 rows, the last one the bias) by per-coordinate FTRL-proximal."""
     z, n = np.zeros((features + 1, classes)), np.zeros((features + 1, classes))
 
@@ -136,28 +155,27 @@ def fit(
 
     def features_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            kept = [(k, g, *counts(t, longest, features)) for k, t, g in zip(batch["order"].to_pylist(), batch["text"].to_pylist(), batch["lang"].to_pylist()) if has_letter(t)]
+            kept = [(k, g, *(x.astype(np.int32) for x in counts(t, longest, features))) for k, t, g in zip(batch["order"].to_pylist(), batch["text"].to_pylist(), batch["lang"].to_pylist()) if has_letter(t)]
             yield pa.RecordBatch.from_pydict({"order": [x[0] for x in kept], "lang": [x[1] for x in kept], "at": [x[2] for x in kept], "n": [x[3] for x in kept]}, schema=schema)
 
-    schema = pa.schema([("order", pa.int64()), ("lang", pa.string()), ("at", pa.list_(pa.int64())), ("n", pa.list_(pa.int64()))])
+    schema = pa.schema([("order", pa.int64()), ("lang", pa.string()), ("at", pa.list_(pa.int32())), ("n", pa.list_(pa.int32()))])
     # A share of each language's rows by hash: no sort, and no language gathered in one place.
     order = F.xxhash64(F.col("key").cast("string"))
     limits = [F.when(F.col("lang") == g, F.lit(min(1.0, sample_per_language / n))) for g, n in per_language.items()]
     sample = rows.withColumn("order", order).where(F.pmod("order", F.lit(1_000_000)) < F.coalesce(*limits) * 1_000_000)
-    drawn = sample.select("order", "text", "lang").mapInArrow(features_of, "order long, lang string, at array<long>, n array<long>").toArrow().sort_by("order")
+    drawn = sample.select("order", "text", "lang").mapInArrow(features_of, "order long, lang string, at array<int>, n array<int>").toArrow()
     if not drawn.num_rows:
         return None
-    languages = sorted(set(drawn["lang"].to_pylist()))
-    labels = np.array([languages.index(x) for x in drawn["lang"].to_pylist()])
-    vectors = []
-    for at, n in zip(drawn["at"], drawn["n"]):
-        at, n = at.values.to_numpy(), n.values.to_numpy()
-        vectors.append((np.append(at, features), np.append(n / n.sum() * idf[at] * SCALE, 1.0)))
-    aside = np.arange(len(vectors)) % 5 == 4
-    learned = follow_the_leader([v for v, a in zip(vectors, aside) if not a], labels[~aside], len(languages), features, l1, l2, rate, passes)
+    by_order = pc.sort_indices(drawn["order"]).to_numpy()
+    named = drawn["lang"].take(by_order).to_pylist()
+    languages = sorted(set(named))
+    labels = np.array([languages.index(x) for x in named])
+    aside = np.arange(len(labels)) % 5 == 4
+    taught, tested = (Vectors(drawn["at"], drawn["n"], by_order[part], idf) for part in (~aside, aside))
+    learned = follow_the_leader(taught, labels[~aside], len(languages), features, l1, l2, rate, passes)
     temperature = 1.0
     if aside.any():
-        scores = np.array([x @ learned[at] for (at, x), a in zip(vectors, aside) if a])
+        scores = np.array([x @ learned[at] for at, x in tested])
         loss = lambda t: -np.log(softmax(scores / t)[np.arange(len(scores)), labels[aside]] + 1e-12).mean()
         temperature = float(min(np.geomspace(0.5, 20, 121), key=loss))
     return LanguageModel(languages, (learned[:-1] * idf[:, None] * SCALE).astype(np.float32), learned[-1], temperature, longest)

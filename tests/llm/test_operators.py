@@ -1,6 +1,7 @@
 """The corpus operators against plain computations on small rows.  All texts here are made up for the tests."""
 
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -111,6 +112,26 @@ def test_language_of_held_out_texts(spark):
     assert language.fit(spark.createDataFrame([], "doc_id long, text string, lang string")) is None
 
 
+def test_the_language_sample_stays_small_in_memory(spark, monkeypatch):
+    features, held = 1 << 16, []
+    make = lambda i: "".join(map(chr, np.random.default_rng(i).integers(0x4E00, 0x9FFF, 4000)))
+    documents = spark.createDataFrame([(i, make(i), "ab"[i % 2]) for i in range(300)], "doc_id long, text string, lang string")
+    ngrams = sum(len(language.counts(make(i), 3, features)[0]) for i in range(300))
+
+    def learned(rows, labels, classes, *_):
+        held.append(tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes() - before)
+        return np.zeros((features + 1, classes))
+
+    monkeypatch.setattr(language, "follow_the_leader", learned)
+    before = pa.total_allocated_bytes()
+    tracemalloc.start()
+    try:
+        language.fit(documents, features=features)
+    finally:
+        tracemalloc.stop()
+    assert held[0] < 10 * ngrams
+
+
 def edited(words, at):
     return " ".join("changed" if i in at else w for i, w in enumerate(words.split()))
 
